@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 # Characters from U+0000 to U+0020: what a JVM ``String.trim`` removes.
 CTL_CLASS = r"[\x00-\x20]"
+CTL_CHARS = "".join(chr(i) for i in range(0x21))
+# Numerals shorter than this cannot overflow a double, so they parse finite.
+MAX_NUMERAL_CHARS = 300
 
 # A plain decimal numeral: optional sign, digits with an optional fraction, or
 # a bare fraction such as ".70".
@@ -21,12 +24,12 @@ def col(c: str | Column) -> Column:
 
 def strip_ctl(c: str | Column) -> Column:
     """Remove leading and trailing characters at or below U+0020."""
-    return F.regexp_replace(col(c), rf"^{CTL_CLASS}+|{CTL_CLASS}+$", "")
+    return F.trim(col(c), F.lit(CTL_CHARS))
 
 
 def rstrip_ctl(c: str | Column) -> Column:
     """Remove trailing characters at or below U+0020."""
-    return F.regexp_replace(col(c), rf"{CTL_CLASS}+$", "")
+    return F.rtrim(col(c), F.lit(CTL_CHARS))
 
 
 def drop_trailing_cr(c: str | Column) -> Column:
@@ -46,8 +49,7 @@ def parse_decimal(c: str | Column) -> Column:
     """A finite double from a plain decimal numeral, ignoring surrounding
     characters at or below U+0020; ``NULL`` for anything else (``NaN``, ``T``)."""
     s = strip_ctl(c)
-    value = F.when(s.rlike(DECIMAL_RE), s.try_cast("double"))
-    return F.when(value.isNotNull() & (F.abs(value) < F.lit(float("inf"))), value)
+    return F.when(s.rlike(DECIMAL_RE) & (F.length(s) < MAX_NUMERAL_CHARS), s.try_cast("double"))
 
 
 def parse_int(c: str | Column) -> Column:

@@ -34,7 +34,7 @@ def parse_local_stamp(c: str | Column) -> Column:
     s = col(c)
 
     def part(pos: int, n: int) -> Column:
-        return F.substring(s, pos, n).cast("int")
+        return F.substring(s, pos, n).try_cast("int")
 
     ts = F.try_make_timestamp_ntz(
         part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2).cast("decimal(16,6)"))
@@ -60,14 +60,15 @@ def parse_zoned_stamp(c: str | Column, date_order: str = "mdy", lenient: bool =
     if date_order not in ("mdy", "dmy"):
         raise ValueError("date_order must be 'mdy' or 'dmy'")
     s = col(c)
+    parts = F.split(s, "[- :]", 6)
 
-    def grp(i: int) -> Column:
-        return F.regexp_extract(s, ZONED_STAMP_RE, i)
+    def field(i: int) -> Column:
+        return F.get(parts, i).try_cast("int")
 
-    first, second = grp(1).cast("int"), grp(2).cast("int")
+    first, second = field(0), field(1)
     month, day = (first, second) if date_order == "mdy" else (second, first)
-    year, hour, minute = grp(3).cast("int"), grp(4).cast("int"), grp(5).cast("int")
-    offset = zone_offset(grp(6))
+    year, hour, minute = field(2), field(3), field(4)
+    offset = zone_offset(F.get(parts, 5))
     if lenient:
         base = F.try_make_timestamp(year, F.lit(1), F.lit(1), F.lit(0), F.lit(0),
                                     F.lit(0).cast("decimal(16,6)"), offset)
