@@ -82,3 +82,102 @@ def unfinished_tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def longest_tasks_top10(spark: SparkSession, tables_dir: str) -> DataFrame:
     return h.longest_tasks(tasks(spark, tables_dir), 10)
+
+
+# Reference SQL (DuckDB dialect) over a ``history_lines`` view. Attribute
+# lookups take the last occurrence of a name in a line.
+
+def _attr(name: str) -> str:
+    pos = f"list_position(list_reverse(names), '{name}')"
+    return f"CASE WHEN {pos} IS NULL THEN NULL ELSE vals[len(names) + 1 - {pos}] END"
+
+
+def _secs(value: str) -> str:
+    return (f"CASE WHEN regexp_matches({value}, '^[+-]?[0-9]+$') "
+            f"THEN CAST(floor(CAST({value} AS HUGEINT) / 1000) AS BIGINT) END")
+
+
+HISTORY_EVENTS_CTE = r"""
+WITH ev AS (
+  SELECT job_id, line_no, split_part(line, ' ', 1) AS event, substr(line, strpos(line, ' ') + 1) AS rest
+  FROM history_lines WHERE strpos(line, ' ') > 0),
+kv AS (
+  SELECT job_id, line_no, event,
+         regexp_extract_all(rest, '([^=]+)="([^"]*)" *', 1) AS names,
+         regexp_extract_all(rest, '([^=]+)="([^"]*)" *', 2) AS vals
+  FROM ev)
+"""
+
+TASK_TIMES_CTE = HISTORY_EVENTS_CTE + f""",
+att AS (
+  SELECT job_id, line_no, CASE event WHEN 'MapAttempt' THEN 'map' ELSE 'reduce' END AS kind,
+         {_attr('TASKID')} AS task_id, {_attr('START_TIME')} AS st, {_attr('FINISH_TIME')} AS ft,
+         {_attr('SHUFFLE_FINISHED')} AS sh, {_attr('SORT_FINISHED')} AS so,
+         list_contains(names, 'START_TIME') AS is_start, list_contains(names, 'FINISH_TIME') AS has_finish
+  FROM kv WHERE event IN ('MapAttempt', 'ReduceAttempt')),
+grp AS (
+  SELECT job_id, task_id, kind,
+         arg_max_null(st, line_no) FILTER (WHERE is_start) AS st,
+         arg_max_null(ft, line_no) FILTER (WHERE NOT is_start AND has_finish) AS ft,
+         arg_max_null(sh, line_no) FILTER (WHERE NOT is_start AND has_finish) AS sh,
+         arg_max_null(so, line_no) FILTER (WHERE NOT is_start AND has_finish) AS so
+  FROM att WHERE task_id IS NOT NULL GROUP BY job_id, task_id, kind),
+tt AS (
+  SELECT job_id, task_id, kind, {_secs('st')} AS start_s,
+         CASE WHEN kind = 'reduce' THEN {_secs('sh')} END AS shuffle_s,
+         CASE WHEN kind = 'reduce' THEN {_secs('so')} END AS sort_s,
+         {_secs('ft')} AS finish_s
+  FROM grp)
+"""
+
+TASK_TIMES_SQL = TASK_TIMES_CTE + """
+SELECT * FROM tt
+"""
+
+JOB_SPAN_SQL = TASK_TIMES_CTE + """
+SELECT job_id, min(start_s) AS start_s, max(finish_s) AS end_s FROM tt GROUP BY job_id
+HAVING min(start_s) IS NOT NULL OR max(finish_s) IS NOT NULL
+"""
+
+PHASE_TIMELINE_SQL = TASK_TIMES_CTE + """,
+span AS (
+  SELECT job_id, min(start_s) AS lo, max(finish_s) AS hi FROM tt GROUP BY job_id
+  HAVING min(start_s) IS NOT NULL AND max(finish_s) IS NOT NULL AND max(finish_s) > min(start_s)),
+secs AS (SELECT job_id, lo, unnest(range(lo, hi)) AS t FROM span)
+SELECT s.job_id, s.t - s.lo AS time,
+       count(tt.task_id) FILTER (WHERE tt.kind = 'map' AND tt.start_s <= s.t AND s.t < tt.finish_s) AS maps,
+       count(tt.task_id) FILTER (WHERE tt.kind = 'reduce' AND tt.start_s <= s.t AND s.t < tt.shuffle_s) AS shuffle,
+       count(tt.task_id) FILTER (WHERE tt.kind = 'reduce' AND tt.shuffle_s <= s.t AND s.t < tt.sort_s) AS merge,
+       count(tt.task_id) FILTER (WHERE tt.kind = 'reduce' AND tt.sort_s <= s.t AND s.t < tt.finish_s) AS reduce
+FROM secs s LEFT JOIN tt ON tt.job_id = s.job_id
+GROUP BY s.job_id, s.t, s.lo
+"""
+
+REDUCE_OUTPUT_BYTES_SQL = HISTORY_EVENTS_CTE + f""",
+tl AS (
+  SELECT job_id, line_no, {_attr('TASKID')} AS task_id, {_attr('COUNTERS')} AS counters
+  FROM kv WHERE event = 'Task' AND {_attr('TASK_TYPE')} = 'REDUCE'
+    AND list_contains(names, 'COUNTERS') AND list_contains(names, 'TASKID')),
+last AS (SELECT job_id, task_id, arg_max(counters, line_no) AS counters FROM tl GROUP BY job_id, task_id),
+items AS (
+  SELECT job_id, task_id, regexp_extract_all(counters, '([^:]+):([^,]*),?', 1) AS cn,
+         regexp_extract_all(counters, '([^:]+):([^,]*),?', 2) AS cv FROM last),
+picked AS (
+  SELECT job_id, task_id,
+         cv[len(cn) + 1 - list_position(list_reverse(cn), 'File Systems.HDFS bytes written')] AS v
+  FROM items WHERE list_contains(cn, 'File Systems.HDFS bytes written'))
+SELECT job_id, task_id, CAST(v AS BIGINT) AS output_bytes FROM picked
+WHERE regexp_matches(v, '^[+-]?[0-9]+$') AND TRY_CAST(v AS BIGINT) IS NOT NULL
+"""
+
+UNFINISHED_TASKS_SQL = TASK_TIMES_CTE + """
+SELECT job_id, task_id, kind, start_s FROM tt WHERE start_s IS NOT NULL AND finish_s IS NULL
+"""
+
+TASK_ATTEMPT_RETRIES_SQL = HISTORY_EVENTS_CTE + f""",
+att AS (
+  SELECT job_id, {_attr('TASKID')} AS task_id, {_attr('TASK_ATTEMPT_ID')} AS a, {_attr('TASK_STATUS')} AS s
+  FROM kv WHERE event IN ('MapAttempt', 'ReduceAttempt') AND list_contains(names, 'TASKID'))
+SELECT job_id, task_id, count(DISTINCT a) AS attempts, count(DISTINCT a) FILTER (WHERE s = 'FAILED') AS failed
+FROM att GROUP BY job_id, task_id
+"""
