@@ -46,7 +46,7 @@ def replace_by_key(spark: SparkSession, table: str, new_rows: DataFrame, key: st
         # Null-safe: rows without a date share the NULL partition.
         in_touched = existing[partition_col].eqNullSafe(touched["_touched"])
         kept = existing.join(touched, in_touched, "left_semi").join(keys, key, "left_anti")
-        rows = kept.unionByName(new_rows.select(*existing.columns))
+        rows = kept.select(*existing.columns).unionByName(new_rows.select(*existing.columns))
     else:
         rows = new_rows
     checkpoint_root(spark)

@@ -27,6 +27,8 @@ from rainline.sources.weather import read_weather
 
 DEFAULT_ZONE = "America/New_York"
 
+__all__ = ["load_lines", "run_enrichment", "enriched_lines", "write_lines"]
+
 
 def enriched_lines(trip_lines: DataFrame, weather_lines: DataFrame, zone: str | None = None) -> DataFrame:
     """Trips with rain and their output ``line``.
