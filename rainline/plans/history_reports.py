@@ -181,3 +181,27 @@ att AS (
 SELECT job_id, task_id, count(DISTINCT a) AS attempts, count(DISTINCT a) FILTER (WHERE s = 'FAILED') AS failed
 FROM att GROUP BY job_id, task_id
 """
+
+JOB_PHASE_SECONDS_SQL = TASK_TIMES_CTE + """
+SELECT job_id,
+  coalesce(sum(finish_s - start_s) FILTER (WHERE kind = 'map' AND finish_s > start_s), 0) AS map_s,
+  coalesce(sum(shuffle_s - start_s) FILTER (WHERE kind = 'reduce' AND shuffle_s > start_s), 0) AS shuffle_s,
+  coalesce(sum(sort_s - shuffle_s) FILTER (WHERE kind = 'reduce' AND sort_s > shuffle_s), 0) AS merge_s,
+  coalesce(sum(finish_s - sort_s) FILTER (WHERE kind = 'reduce' AND finish_s > sort_s), 0) AS reduce_s
+FROM tt GROUP BY job_id
+"""
+
+LONGEST_TASKS_TOP10_SQL = TASK_TIMES_CTE + """
+SELECT * FROM (
+  SELECT job_id, row_number() OVER (PARTITION BY job_id ORDER BY finish_s - start_s DESC, kind, task_id) AS rank,
+         task_id, kind, finish_s - start_s AS seconds
+  FROM tt WHERE start_s IS NOT NULL AND finish_s IS NOT NULL AND finish_s >= start_s)
+WHERE rank <= 10
+"""
+
+REDUCE_OUTPUT_SPREAD_SQL = REDUCE_OUTPUT_BYTES_SQL.replace(
+    "SELECT job_id, task_id, CAST(v AS BIGINT) AS output_bytes FROM picked",
+    "SELECT job_id, count(*) AS reduces, min(CAST(v AS BIGINT)) AS min_bytes, max(CAST(v AS BIGINT)) AS max_bytes,"
+    " sum(CAST(v AS HUGEINT)) AS total_bytes,"
+    " CASE WHEN avg(CAST(v AS BIGINT)) <> 0 THEN max(CAST(v AS BIGINT)) / avg(CAST(v AS BIGINT)) END AS spread"
+    " FROM picked") + " GROUP BY job_id"

@@ -365,3 +365,62 @@ SELECT 'trips' AS source, source_file, line_no, line AS raw, reason FROM tr WHER
 UNION ALL
 SELECT 'weather', source_file, line_no, line, reason FROM wrej WHERE reason IS NOT NULL
 """
+
+LOCAL_MINUTES_CTE = WEATHER_MINUTES_CTE + """,
+local_obs AS (
+  SELECT *, date_trunc('minute', timezone('America/New_York', observed_at::TIMESTAMPTZ)) AS local_minute FROM obs),
+local_minutes AS (
+  SELECT local_minute, arg_max(precip, (source_file, line_no)) AS precip FROM local_obs GROUP BY 1)
+"""
+
+ENRICH_BY_LOCAL_MINUTE_SQL = LOCAL_MINUTES_CTE + """
+SELECT t.*,
+       CASE WHEN t.pickup_datetime IS NULL THEN NULL ELSE
+         CAST(year(t.pickup_datetime) AS VARCHAR) || CAST(month(t.pickup_datetime) - 1 AS VARCHAR)
+         || CAST(day(t.pickup_datetime) AS VARCHAR) || CAST(hour(t.pickup_datetime) AS VARCHAR)
+         || CAST(minute(t.pickup_datetime) AS VARCHAR) END AS minute_text,
+       CASE WHEN m.local_minute IS NOT NULL THEN m.precip * 10.0 ELSE 0.0 END AS rain,
+       m.local_minute IS NOT NULL AS matched
+FROM taxi_trips t LEFT JOIN local_minutes m ON date_trunc('minute', t.pickup_datetime) = m.local_minute
+"""
+
+ZONE_VARIANT_DIFF_SQL = LOCAL_MINUTES_CTE + """,
+both_joins AS (
+  SELECT t.source_file, t.line_no, t.pickup_datetime,
+         coalesce(u.precip * 10.0, 0.0) AS rain_utc, u.minute IS NOT NULL AS matched_utc,
+         coalesce(l.precip * 10.0, 0.0) AS rain_local, l.local_minute IS NOT NULL AS matched_local
+  FROM taxi_trips t
+  LEFT JOIN minutes u ON date_trunc('minute', t.pickup_datetime) = u.minute
+  LEFT JOIN local_minutes l ON date_trunc('minute', t.pickup_datetime) = l.local_minute)
+SELECT * FROM both_joins WHERE rain_utc <> rain_local OR matched_utc <> matched_local
+"""
+
+MINUTE_KEY_CALENDAR_SQL = LOCAL_MINUTES_CTE + """
+SELECT source_file, line_no, observed_at, local_minute,
+       CAST(year(local_minute) AS VARCHAR) || CAST(month(local_minute) - 1 AS VARCHAR)
+       || CAST(day(local_minute) AS VARCHAR) || CAST(hour(local_minute) AS VARCHAR)
+       || CAST(minute(local_minute) AS VARCHAR) AS minute_text
+FROM local_obs
+"""
+
+ENRICH_ONE_PER_MINUTE_SQL = WEATHER_MINUTES_CTE + """,
+last_trip AS (
+  SELECT date_trunc('minute', pickup_datetime) AS minute, arg_max(t, (source_file, line_no)) AS t
+  FROM taxi_trips t WHERE pickup_datetime IS NOT NULL GROUP BY 1)
+SELECT unnest(l.t), l.minute, CASE WHEN m.minute IS NOT NULL THEN m.precip * 10.0 ELSE 0.0 END AS rain,
+       m.minute IS NOT NULL AS matched
+FROM last_trip l LEFT JOIN minutes m ON l.minute = m.minute
+"""
+
+ORDER_BY_MINUTE_SQL = ENRICHED_CTE + """
+SELECT row_number() OVER (ORDER BY date_trunc('minute', pickup_datetime) NULLS LAST, source_file, line_no) AS position,
+       source_file, line_no, pickup_datetime, rain
+FROM enriched
+"""
+
+ENRICH_ASOF_OBSERVATION_SQL = WEATHER_MINUTES_CTE + """
+SELECT t.source_file, t.line_no, t.medallion, t.pickup_datetime,
+       CASE WHEN m.minute >= t.pickup_datetime - INTERVAL 60 MINUTE THEN m.minute END AS observed_at,
+       CASE WHEN m.minute >= t.pickup_datetime - INTERVAL 60 MINUTE THEN m.precip * 10.0 ELSE 0.0 END AS rain
+FROM taxi_trips t ASOF LEFT JOIN minutes m ON t.pickup_datetime >= m.minute
+"""

@@ -92,3 +92,15 @@ def test_retries_and_malformed(spark, log):
     assert bad == [("j2", 4, "no_space")]
     top = h.longest_tasks(h.task_times(events), 2).filter("job_id = 'j1'").orderBy("rank").collect()
     assert [(r.rank, r.task_id, r.seconds) for r in top] == [(1, "r_0", 5), (2, "m_0", 2)]
+
+
+MORE = [
+    (hr.job_phase_seconds, hr.JOB_PHASE_SECONDS_SQL),
+    (hr.longest_tasks_top10, hr.LONGEST_TASKS_TOP10_SQL),
+    (hr.reduce_output_spread, hr.REDUCE_OUTPUT_SPREAD_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", MORE, ids=[q.__name__ for q, _ in MORE])
+def test_job_reports_match_reference_sql(spark, sf001, query, sql):
+    assert_same(query(spark, sf001), duck(sf001), sql)

@@ -31,3 +31,18 @@ CASES = [
 def test_matches_reference_sql(spark, request, which, query, sql):
     tables = request.getfixturevalue(which)
     assert_same(query(spark, tables), duck(tables), sql)
+
+
+MORE = [
+    (tr.enrich_by_local_minute, tr.ENRICH_BY_LOCAL_MINUTE_SQL),
+    (tr.zone_variant_diff, tr.ZONE_VARIANT_DIFF_SQL),
+    (tr.minute_key_calendar, tr.MINUTE_KEY_CALENDAR_SQL),
+    (tr.enrich_one_per_minute, tr.ENRICH_ONE_PER_MINUTE_SQL),
+    (tr.order_by_minute, tr.ORDER_BY_MINUTE_SQL),
+    (tr.enrich_asof_observation, tr.ENRICH_ASOF_OBSERVATION_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", MORE, ids=[q.__name__ for q, _ in MORE])
+def test_zone_order_and_asof_match_reference_sql(spark, sf001, query, sql):
+    assert_same(query(spark, sf001), duck(sf001), sql)
