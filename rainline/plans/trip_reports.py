@@ -16,7 +16,7 @@ from rainline.functions.time import floor_minute_ntz, instant_to_wall_clock, min
 from rainline.operators import enrich, normalize, trip_stats
 from rainline.operators.ordering import order_by_minute as number_in_minute_order
 from rainline.plans import inputs
-from rainline.sources.trips import TRIP_COLUMNS, TRIP_TABLE_COLUMNS, parse_trip_lines
+from rainline.sources.trips import TRIP_COLUMNS, TRIP_FIELDS, TRIP_TABLE_COLUMNS, parse_trip_lines
 from rainline.sources.weather import parse_weather_lines
 
 DEFAULT_ZONE = "America/New_York"
@@ -424,3 +424,72 @@ SELECT t.source_file, t.line_no, t.medallion, t.pickup_datetime,
        CASE WHEN m.minute >= t.pickup_datetime - INTERVAL 60 MINUTE THEN m.precip * 10.0 ELSE 0.0 END AS rain
 FROM taxi_trips t ASOF LEFT JOIN minutes m ON t.pickup_datetime >= m.minute
 """
+
+
+def _trim_ctl(x: str) -> str:
+    return rf"regexp_replace({x}, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"
+
+
+def _typed_field(i: int, kind: str) -> str:
+    f = f"f[{i}]"
+    if kind == "int":
+        return f"CASE WHEN regexp_matches({_trim_ctl(f)}, '^[+-]?[0-9]+$') THEN TRY_CAST({_trim_ctl(f)} AS INTEGER) END"
+    if kind == "double":
+        return (f"CASE WHEN regexp_matches({_trim_ctl(f)}, '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$') "
+                f"THEN CAST({_trim_ctl(f)} AS DOUBLE) END")
+    if kind == "timestamp_ntz":
+        return (f"CASE WHEN regexp_matches({f}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}$') "
+                f"THEN try_strptime({f}, '%Y-%m-%d %H:%M:%S') END")
+    return f
+
+
+READ_TRIPS_SQL = TRIP_LINES_CTE + "SELECT " + ", ".join(
+    f"{_typed_field(i + 1, kind)} AS {name}" for i, (name, kind) in enumerate(TRIP_FIELDS)) + """,
+  source_file, line_no, line AS raw
+FROM tr WHERE reason IS NULL
+"""
+
+TRIP_REJECT_REPORT_SQL = WEATHER_MINUTES_CTE + "," + TRIP_LINES_CTE.replace("WITH tl AS", "tl AS", 1) + """,
+both_inputs AS (
+  SELECT 'trips' AS source, source_file, reason FROM tr
+  UNION ALL SELECT 'weather', source_file, reason FROM wrej)
+SELECT source, source_file, count(*) AS lines, count(*) FILTER (WHERE reason IS NULL) AS accepted,
+       count(*) FILTER (WHERE reason = 'too_few_fields') AS too_few_fields,
+       count(*) FILTER (WHERE reason = 'bad_time') AS bad_time,
+       count(*) FILTER (WHERE reason = 'bad_amount') AS bad_amount
+FROM both_inputs GROUP BY 1, 2
+"""
+
+_AMOUNT_SQL = f"""
+CASE WHEN len(f) - 1 = 0 THEN 0.0
+     WHEN len(f) - 1 = 1 THEN CASE WHEN regexp_matches({_trim_ctl('f[2]')}, '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$')
+                                   THEN CAST({_trim_ctl('f[2]')} AS DOUBLE) END
+     WHEN len(f) - 1 = 2 THEN CASE WHEN regexp_matches({_trim_ctl("f[2] || '.' || f[3]")},
+                                                       '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$')
+                                   THEN CAST({_trim_ctl("f[2] || '.' || f[3]")} AS DOUBLE) END
+     ELSE 0.0 END"""
+
+NORMALIZE_DECIMAL_COMMA_SQL = WEATHER_MINUTES_CTE + f"""
+SELECT source_file, line_no, array_to_string(f[2:], ',') AS amount_text, {_AMOUNT_SQL} AS precip FROM wl
+"""
+
+SCALE_WITH_DEFAULT_SQL = WEATHER_MINUTES_CTE + f"""
+SELECT source_file, line_no, {_AMOUNT_SQL} AS precip, coalesce(({_AMOUNT_SQL}) * 10.0, 0.0) AS rain FROM wl
+"""
+
+NORMALIZE_ZONED_TIME_SQL = r"""
+WITH s AS (SELECT source_file, line_no, split_part(replace(line, '"', ''), ',', 1) AS stamp_text FROM weather_lines),
+p AS (
+  SELECT *, regexp_extract(stamp_text, '^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4}) ([0-9]{1,2}):([0-9]{2}) (GMT|UTC|EST)$',
+                           ['mo', 'd', 'y', 'h', 'mi', 'z']) AS g FROM s)
+SELECT source_file, line_no, stamp_text,
+       try_strptime(g.y || '-' || g.mo || '-' || g.d || ' ' || g.h || ':' || g.mi, '%Y-%m-%d %H:%M')
+         + CASE WHEN g.z = 'EST' THEN INTERVAL 5 HOUR ELSE INTERVAL 0 HOUR END AS observed_at
+FROM p
+"""
+
+NORMALIZE_LOCAL_TIME_SQL = TRIP_LINES_CTE + f"""
+SELECT source_file, line_no, f[6] AS pickup_text, {_typed_field(6, 'timestamp_ntz')} AS pickup_local,
+       {_typed_field(6, 'timestamp_ntz')} AS pickup_utc
+FROM tl WHERE len(f) >= 6
+"""

@@ -46,3 +46,20 @@ MORE = [
 @pytest.mark.parametrize("query,sql", MORE, ids=[q.__name__ for q, _ in MORE])
 def test_zone_order_and_asof_match_reference_sql(spark, sf001, query, sql):
     assert_same(query(spark, sf001), duck(sf001), sql)
+
+
+PARSERS = [
+    (tr.read_trips, tr.READ_TRIPS_SQL),
+    (tr.trip_reject_report, tr.TRIP_REJECT_REPORT_SQL),
+    (tr.normalize_decimal_comma, tr.NORMALIZE_DECIMAL_COMMA_SQL),
+    (tr.scale_with_default, tr.SCALE_WITH_DEFAULT_SQL),
+    (tr.normalize_zoned_time, tr.NORMALIZE_ZONED_TIME_SQL),
+    (tr.normalize_local_time, tr.NORMALIZE_LOCAL_TIME_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", PARSERS, ids=[q.__name__ for q, _ in PARSERS])
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_parsers_match_reference_sql(spark, request, which, query, sql):
+    tables = request.getfixturevalue(which)
+    assert_same(query(spark, tables), duck(tables), sql)
