@@ -1,0 +1,45 @@
+"""Connected components of a link table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rainline.session import checkpoint_root
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Map every linked node to the smallest node of its component.
+
+    ``links`` has ``a`` and ``b``, in any direction and repeated or not; the
+    result has ``node`` and ``root``, without the roots themselves. Each round
+    hangs a node's larger neighbours, then its smaller ones, on the smallest
+    neighbour, until nothing changes; the rounds grow with the logarithm of the
+    longest path. Smallest neighbours are combined in each task first, and the
+    links of a popular node are only joined, never gathered. Every round is
+    written to ``spark.checkpoint.dir``.
+    """
+    checkpoint_root(links.sparkSession)
+    edges = _larger_first(links)
+    before = None
+    while True:
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        edges = _hang(both, both.where("b > a"))
+        edges = _hang(edges, edges, keep_self=True).checkpoint()
+        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before:
+            return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
+        before = state
+
+
+def _larger_first(links: DataFrame) -> DataFrame:
+    return (links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+
+
+def _hang(edges: DataFrame, moved: DataFrame, keep_self: bool = False) -> DataFrame:
+    """Link ``b`` of each moved edge to the smallest neighbour of ``a`` or to ``a`` itself if that is smaller."""
+    least = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("low")).withColumn("low", F.least("node", "low"))
+    hung = moved.join(least, F.col("a") == F.col("node")).select(F.col("b").alias("a"), F.col("low").alias("b"))
+    if keep_self:
+        hung = hung.unionByName(least.select(F.col("node").alias("a"), F.col("low").alias("b")))
+    return _larger_first(hung)
