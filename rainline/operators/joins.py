@@ -11,11 +11,13 @@ MAX_BROADCAST_ROWS = 4_000_000
 
 
 def checked_broadcast(side: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> tuple[DataFrame, bool]:
-    """Persist ``side``, count it (stopping at ``max_rows + 1``) and return it
-    with a broadcast hint only when it fits. Beyond the bound the join falls
-    back to a shuffle join, which AQE can still split when keys are skewed.
+    """Count ``side`` (stopping at ``max_rows + 1``) and return it with a
+    broadcast hint only when it fits. Beyond the bound the join falls back to a
+    shuffle join, which AQE can still split when keys are skewed.
+
+    Nothing is cached: Spark finds a cached table by its path, so a kept minute
+    table would hide files that arrive later in the same session.
     """
-    side = side.persist()
     fits = side.limit(max_rows + 1).count() <= max_rows
     return (F.broadcast(side) if fits else side), fits
 
