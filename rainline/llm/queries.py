@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rainline.llm import decontaminate, mixing, quality_rules, shards, simhash, token_files
+from rainline.llm import (decontaminate, line_quality, mixing, personal_data, quality_rules, repeats, shards, simhash,
+                          token_files)
 from rainline.llm.words import word_count
 from rainline.session import scratch_dir
 from rainline.sources.tables import read_table
@@ -69,3 +70,25 @@ def token_sequences(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None
     folder = scratch_dir(spark, "token-files")
     written = token_files.write_token_files(read_table(spark, sf_dir, "documents"), folder, tokenizer)
     return token_files.read_documents(written, folder).withColumnRenamed("key", "doc_id")
+
+
+def line_quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score every document by its lines; a fifth of the ids never teaches the scorer."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    docs = read_table(spark, sf_dir, "documents")
+    field = line_quality.fit_lines(docs, read_table(spark, sf_dir, "labels").where(~held_out))
+    return line_quality.score_documents(docs, field).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "n_lines")
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Count and place the personal data of every document."""
+    found = personal_data.find_personal_data(read_table(spark, sf_dir, "documents"))
+    count = lambda kind: F.regexp_count("base", F.lit(f"{kind}:")).cast("bigint").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2("base", 256).alias("base_sha256"), "spans")
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What stays of every document once passages of earlier documents are removed."""
+    found = repeats.remove_repeats(read_table(spark, sf_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
