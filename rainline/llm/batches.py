@@ -16,13 +16,13 @@ def utf8_bytes(column: pa.Array) -> pa.Array:
     return pc.fill_null(column.cast(pa.large_binary()), b"")
 
 
-def slices(batches: Iterable[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about ``SLICE_BYTES`` of text, or one longer text."""
+def slices(batches: Iterable[pa.RecordBatch], text: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds at most ``limit`` bytes of text, or one longer text."""
     for batch in batches:
         sizes = pc.binary_length(utf8_bytes(batch.column(text))).to_numpy(zero_copy_only=False)
         start, held = 0, 0
         for i, size in enumerate(sizes.tolist()):
-            if held and held + size > SLICE_BYTES:
+            if held and held + size > limit:
                 yield batch.slice(start, i - start)
                 start, held = i, 0
             held += size

@@ -20,7 +20,9 @@ from rainline.llm.batches import slices
 #: Sequences in an Arrow batch.
 BATCH_ROWS = 512
 #: Distinct words whose ids a task remembers.
-CACHED_WORDS = 1 << 20
+CACHED_WORDS = 500_000
+#: Text bytes encoded at once; the tokenizer needs over a hundred bytes for each token meanwhile.
+ENCODED_BYTES = 1 << 20
 
 # White space as the byte-level split pattern sees it: 1C to 1F are no white space there.
 _BLANK, _SOLID = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
@@ -109,7 +111,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, length:
         files.create_dir(root, recursive=True)
         with (files.open_output_stream(drafts[0]) as a, pa.ipc.new_file(a, schema) as tokens,
               files.open_output_stream(drafts[1]) as b, pa.ipc.new_file(b, doc_schema) as documents):
-            for batch in slices(batches, "text"):
+            for batch in slices(batches, "text", ENCODED_BYTES):
                 encoded = [ids + end for ids in encoder.encode(batch.column("text").to_pylist())]
                 counts = np.array([len(ids) for ids in encoded], np.int64) // np.dtype(dtype).itemsize
                 starts = start + np.cumsum(counts) - counts
@@ -126,6 +128,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, length:
                 tokens.write_batch(sequences(bytes(held) + bytes(-len(held) % block), n))
         for draft, name in zip(drafts, names):
             files.move(draft, name)
+        encoder.known.clear()
         yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "n_tokens": pa.array([start], pa.int64()),
                                           "n_documents": pa.array([n_docs], pa.int64())})
 
