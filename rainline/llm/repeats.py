@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 
+import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -13,12 +14,11 @@ from pyspark.sql import functions as F
 from rainline.llm.batches import slices, utf8_bytes
 from rainline.llm.bwt import Transform, repeated_prefixes, transform
 from rainline.llm.shingles import mix
-from rainline.session import scratch_dir
 
 #: Bytes of the anchor in each window. Windows that are equal choose equal anchors.
 ANCHOR = 20
-#: Size of the table of anchors that occur in several documents: it is sent to all tasks, and only its size is fixed.
-#: A fuller table lets more anchors pass that occur once; what is removed stays the same.
+#: Size of the tables of anchors that occur in several documents. They go to all tasks, so their size is fixed.
+#: Fuller tables let more anchors pass that occur once; what is removed stays the same.
 TABLE_BITS = 28
 _RANGES = 256
 #: Bytes of pieces merged at once, and parts they are merged from.
@@ -74,47 +74,67 @@ def _joined(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, list[bytes]]
     return np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)]), texts
 
 
-def shared_anchors(texts: DataFrame, length: int) -> np.ndarray:
-    """A bit for every hash value that anchors of two different documents have.
+def anchor_tables(texts: DataFrame, length: int) -> np.ndarray:
+    """Two bits for every range of anchor hashes: whether two documents share an anchor, and whether its pieces differ.
 
-    Tasks send each range of hashes the 32 bits below the range, once for each
-    slice of documents, or twice where two documents of the slice share it.
+    For each piece the tasks send 24 bits of its anchor's hash and 40 bits of
+    its text's, sorted and dealt out by the 8 bits above, each once a document.
     """
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             data, offsets, _ = _joined(batch)
-            hashes, _, _, owner = pieces(data, offsets, length)
-            order = np.lexsort((owner, hashes))
-            hashes, owner = hashes[order], owner[order]
-            same = np.append(False, hashes[1:] == hashes[:-1])
-            hashes = hashes[~same | np.append(False, owner[1:] != owner[:-1])]
-            cuts = np.searchsorted(hashes >> np.uint64(56), np.arange(_RANGES + 1))
-            lower = (hashes >> np.uint64(24)).astype("<u4")
+            hashes, first, count, owner = pieces(data, offsets, length)
+            words = ((hashes >> np.uint64(32)) << np.uint64(40)) | (piece_hashes(data, first, first + count + length - 1) >> np.uint64(24))
+            ranges = (hashes >> np.uint64(56)).astype(np.int64)
+            order = np.lexsort((owner, words, ranges))
+            words, owner, ranges = words[order], owner[order], ranges[order]
+            again = np.append(False, (words[1:] == words[:-1]) & (owner[1:] == owner[:-1]) & (ranges[1:] == ranges[:-1]))
+            words, ranges = words[~again], ranges[~again]
+            cuts = np.searchsorted(ranges, np.arange(_RANGES + 1))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.arange(_RANGES), pa.int32()),
-                 pa.array([lower[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())], names=["range", "hashes"])
-
-    bits = (1 << TABLE_BITS) // _RANGES
+                 pa.array([words[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())], names=["range", "words"])
+
+    def judge(r: int, raw: list[bytes]) -> pa.RecordBatch:
+        words = np.sort(np.frombuffer(b"".join(raw), np.uint64))
+        anchor = words >> np.uint64(40)
+        change = anchor[1:] != anchor[:-1]
+        first = np.flatnonzero(np.append(len(words) > 0, change)[:len(words)])
+        last = np.flatnonzero(np.append(change, len(words) > 0)[:len(words)])
+        bits = np.zeros((2, (1 << TABLE_BITS) // _RANGES), bool)
+        slot = (anchor[first] >> np.uint64(32 - TABLE_BITS)).astype(np.int64)
+        bits[0, slot[last > first]] = True
+        bits[1, slot[words[first] != words[last]]] = True
+        return pa.RecordBatch.from_pydict({"range": pa.array([r], pa.int32()), "bits": pa.array([zlib.compress(np.packbits(bits).tobytes(), 1)])})
 
     def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        once: dict[int, np.ndarray] = {}
-        twice: dict[int, np.ndarray] = {}
+        at, held = None, []
         for batch in batches:
-            for r, raw in zip(batch.column("range").to_pylist(), batch.column("hashes").to_pylist()):
-                # Within the range a slot has the hash's next bits; two hashes in one slot only let more pass.
-                slot = np.frombuffer(raw, "<u4") >> np.uint32(40 - TABLE_BITS)
-                seen, shared = once.setdefault(r, np.zeros(bits, bool)), twice.setdefault(r, np.zeros(bits, bool))
-                shared[slot[seen[slot]]] = True
-                shared[slot[1:][slot[1:] == slot[:-1]]] = True
-                seen[slot] = True
-        for r, shared in twice.items():
-            yield pa.RecordBatch.from_pydict({"range": pa.array([r], pa.int32()), "bits": pa.array([np.packbits(shared).tobytes()])})
-
-    sent = texts.mapInArrow(send, "range int, hashes binary").repartition("range")
-    table = np.zeros((_RANGES, bits // 8), np.uint8)
+            for r, raw in zip(batch.column("range").to_pylist(), batch.column("words").to_pylist()):
+                if r != at and held:
+                    yield judge(at, held)
+                    held = []
+                at = r
+                held.append(raw)
+        if held:
+            yield judge(at, held)
+
+    sent = texts.mapInArrow(send, "range int, words binary").repartition("range").sortWithinPartitions("range")
+    table = np.zeros((2, _RANGES, (1 << TABLE_BITS) // _RANGES // 8), np.uint8)
     for row in sent.mapInArrow(gather, "range int, bits binary").toLocalIterator():
-        table[row["range"]] = np.frombuffer(row["bits"], np.uint8)
-    return table.reshape(-1)
+        table[:, row["range"]] = np.frombuffer(zlib.decompress(row["bits"]), np.uint8).reshape(2, -1)
+    return table.reshape(2, -1)
+
+
+def piece_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each data[start:end], from one running sum: equal texts get equal hashes anywhere."""
+    if not len(start):
+        return np.zeros(0, np.uint64)
+    powers = np.cumprod(np.full(len(data), _BASE))
+    total = np.append(np.uint64(0), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers))
+    # The sum of a later text is larger by a power of the base, which its inverse takes away.
+    back = np.cumprod(np.full(len(data), np.uint64(pow(int(_BASE), -1, 1 << 64))))
+    return mix((total[end] - total[start]) * back[start])
 
 
 def earliest(texts: list[bytes], ids: np.ndarray, length: int) -> np.ndarray:
@@ -139,35 +159,38 @@ def earliest(texts: list[bytes], ids: np.ndarray, length: int) -> np.ndarray:
     return found
 
 
-def _repeated_runs(groups: tuple[np.ndarray, ...], length: int) -> Iterator[tuple[int, int, int]]:
-    """(row, first byte, end) of the runs in each piece that an earlier document holds."""
-    anchor, text, doc = groups
-    change = np.append(True, anchor[1:] != anchor[:-1])
+def _repeated_runs(slot: np.ndarray, text: list[bytes | None], size: np.ndarray, doc: np.ndarray,
+                   length: int) -> Iterator[tuple[int, int, int]]:
+    """(row, first byte, end) of the runs in each piece that an earlier document holds.
+
+    Pieces without text are the only one of their slot, so all its rows are
+    copies. The others are merged, each distinct text once, with the smallest
+    document that has it.
+    """
+    change = np.append(True, slot[1:] != slot[:-1])
     group = np.cumsum(change) - 1
-    # Copies of a piece are one text with its smallest document.
-    number: dict[tuple[int, bytes], int] = {}
-    which = np.array([number.setdefault(key, len(number)) for key in zip(group.tolist(), text)], np.int64)
-    low = np.full(len(number), np.iinfo(np.int64).max)
-    np.minimum.at(low, which, doc)
-    of_group = np.array([g for g, _ in number], np.int64)
-    several = np.bincount(of_group, minlength=int(group[-1]) + 1)[of_group] > 1
-    distinct = [t for _, t in number]
-    merged = np.flatnonzero(several)
-    found: dict[int, np.ndarray] = {}
-    if len(merged):
-        chosen = [distinct[i] for i in merged.tolist()]
-        # Texts of two groups can be equal only where their anchors are, so all groups go into one merge.
-        first = earliest(chosen, low[merged], length)
-        at = np.append(0, np.cumsum([len(t) + 1 for t in chosen]))
-        found = {i: first[a:a + len(t) - length + 1] for i, t, a in zip(merged.tolist(), chosen, at.tolist())}
-    for row, (i, d) in enumerate(zip(which.tolist(), doc.tolist())):
-        if i not in found:
-            if low[i] < d:
-                yield row, 0, len(distinct[i])
-            continue
-        marked = np.flatnonzero(np.diff(np.concatenate([[False], found[i] < d, [False]]).astype(np.int8)))
-        for a, b in zip(marked[::2].tolist(), marked[1::2].tolist()):
-            yield row, a, b - 1 + length
+    low = np.minimum.reduceat(doc, np.flatnonzero(change))[group]
+    merged = np.array([i for i, t in enumerate(text) if t is not None], np.int64)
+    alone = np.ones(len(slot), bool)
+    alone[merged] = False
+    for row in np.flatnonzero(alone & (low < doc)).tolist():
+        yield row, 0, int(size[row])
+    if not len(merged):
+        return
+    number: dict[bytes, int] = {}
+    which = np.array([number.setdefault(text[i], len(number)) for i in merged.tolist()], np.int64)
+    smallest = np.full(len(number), np.iinfo(np.int64).max)
+    np.minimum.at(smallest, which, doc[merged])
+    first = earliest(list(number), smallest, length)
+    at = np.append(0, np.cumsum([len(t) + 1 for t in number]))
+    for row, i in zip(merged.tolist(), which.tolist()):
+        before = first[at[i]:at[i + 1] - length] < doc[row]
+        if before.all():
+            yield row, 0, int(size[row])
+        elif before.any():
+            turns = np.flatnonzero(np.diff(np.concatenate([[False], before, [False]]).astype(np.int8)))
+            for a, b in zip(turns[::2].tolist(), turns[1::2].tolist()):
+                yield row, a, b - 1 + length
 
 
 def remove_repeats(docs: DataFrame, length: int = 50, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -178,48 +201,47 @@ def remove_repeats(docs: DataFrame, length: int = 50, key: str = "doc_id", text:
     documents. NULL texts are empty; NULL keys count as smaller than all
     others; rows with the same key never remove from each other.
 
-    Windows are dealt out by their anchor, so that equal ones meet, and only
-    those whose anchor occurs in several documents are sent at all.
+    Windows are dealt out by their anchor, so that equal ones meet. Only pieces
+    whose anchor occurs in several documents are sent at all, and with their
+    text only where the pieces around an anchor differ.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(key), F.coalesce(F.col(key).cast("bigint"), F.lit(-(1 << 63))).alias("doc"),
                        F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
-    rows = rows.withColumn("copy", F.xxhash64("text"))
-    table = spark.sparkContext.broadcast(shared_anchors(rows.select("text"), length))
+    # Rows with the same key are told apart by their text.
+    rows = rows.withColumn("copy", F.hash("text"))
+    tables = spark.sparkContext.broadcast(zlib.compress(anchor_tables(rows.select("text"), length).tobytes(), 1))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shared = table.value
+        shared, differing = np.frombuffer(zlib.decompress(tables.value), np.uint8).reshape(2, -1)
+        bit = lambda table, slot: (table[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8) & 1).astype(bool)
         for batch in slices(batches, "text"):
             data, offsets, _ = _joined(batch)
             hashes, first, count, owner = pieces(data, offsets, length)
             slot = (hashes >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
-            pick = (shared[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8) & 1).astype(bool)
-            hashes, first, count, owner = hashes[pick], first[pick], count[pick], owner[pick]
+            pick = bit(shared, slot)
+            slot, first, size, owner = slot[pick], first[pick], count[pick] + length - 1, owner[pick]
             raw = data.tobytes()
             of = pa.array(owner)
+            texts = [raw[a:a + n] if d else None for a, n, d in zip(first.tolist(), size.tolist(), bit(differing, slot).tolist())]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes.view(np.int64)), batch.column("doc").take(of), batch.column("copy").take(of),
-                 pa.array(first - offsets[owner]),
-                 pa.array([raw[a:b] for a, b in zip(first.tolist(), (first + count + length - 1).tolist())], pa.binary())],
-                names=["anchor", "doc", "copy", "start", "piece"])
+                [pa.array(slot, pa.int32()), batch.column("doc").take(of), batch.column("copy").take(of),
+                 pa.array(first - offsets[owner], pa.int32()), pa.array(size, pa.int32()), pa.array(texts, pa.binary())],
+                names=["slot", "doc", "copy", "start", "size", "piece"])
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _whole_groups(batches):
-            anchor = group.column("anchor").to_numpy()
-            found = list(_repeated_runs((anchor, group.column("piece").to_pylist(), group.column("doc").to_numpy()), length))
-            of = pa.array([row for row, _, _ in found], pa.int64())
-            start = group.column("start").to_numpy()[of.to_numpy()]
+        for rows in _whole_groups(batches):
+            slot, doc, start, size = (rows.column(c).to_numpy() for c in ("slot", "doc", "start", "size"))
+            found = np.array(list(_repeated_runs(slot, rows.column("piece").to_pylist(), size, doc, length)), np.int64).reshape(-1, 3)
+            of = pa.array(found[:, 0])
             yield pa.RecordBatch.from_arrays(
-                [group.column("doc").take(of), group.column("copy").take(of),
-                 pa.array(start + np.array([a for _, a, _ in found], np.int64)),
-                 pa.array(start + np.array([b for _, _, b in found], np.int64))], names=["doc", "copy", "from", "to"])
+                [rows.column("doc").take(of), rows.column("copy").take(of), pa.array(start[found[:, 0]] + found[:, 1], pa.int32()),
+                 pa.array(start[found[:, 0]] + found[:, 2], pa.int32())], names=["doc", "copy", "from", "to"])
 
-    sent = (rows.select("doc", "copy", "text").mapInArrow(cut, "anchor bigint, doc bigint, copy bigint, start bigint, piece binary")
-            .repartition("anchor").sortWithinPartitions("anchor"))
-    runs = (sent.mapInArrow(compare, "doc bigint, copy bigint, `from` bigint, `to` bigint").distinct()
+    sent = (rows.select("doc", "copy", "text").mapInArrow(cut, "slot int, doc bigint, copy int, start int, size int, piece binary")
+            .repartition("slot").sortWithinPartitions("slot"))
+    runs = (sent.mapInArrow(compare, "doc bigint, copy int, `from` int, `to` int")
             .groupBy("doc", "copy").agg(F.collect_list(F.struct("from", "to")).alias("runs")))
-    path = scratch_dir(spark, "repeated-runs")
-    runs.write.parquet(path)
     schema = docs.select(F.col(key), *[F.lit(0).cast("bigint").alias(c) for c in ("n_bytes", "n_removed", "n_spans")],
                          F.lit(b"").alias("kept")).schema
 
@@ -233,7 +255,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, key: str = "doc_id", text:
                  pa.array([n for _, n in results], pa.int64()), pa.array([kept for kept, _ in results], pa.binary())],
                 names=schema.names)
 
-    return (rows.join(spark.read.parquet(path), ["doc", "copy"], "left").select(key, "text", "runs").mapInArrow(remove, schema))
+    return (rows.join(runs, ["doc", "copy"], "left").select(key, "text", "runs").mapInArrow(remove, schema))
 
 
 def _without(text: bytes, runs: list[dict[str, int]]) -> tuple[bytes, int]:
@@ -248,7 +270,7 @@ def _without(text: bytes, runs: list[dict[str, int]]) -> tuple[bytes, int]:
 
 
 def _whole_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sorted rows joined to about ``MERGED_BYTES`` of pieces, cut only between anchors."""
+    """Sorted rows joined to about ``MERGED_BYTES`` of pieces, cut only between slots."""
     held: list[pa.RecordBatch] = []
     size = 0
     for batch in batches:
@@ -256,8 +278,8 @@ def _whole_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         size += batch.nbytes
         if size >= MERGED_BYTES:
             rows = pa.concat_batches(held)
-            anchor = rows.column("anchor").to_numpy()
-            cut = int(np.searchsorted(anchor, anchor[-1]))
+            slot = rows.column("slot").to_numpy()
+            cut = int(np.searchsorted(slot, slot[-1]))
             if cut:
                 yield rows.slice(0, cut)
             held = [rows.slice(cut)]
