@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 
+import pickle
 import zlib
 from collections.abc import Iterable, Iterator
 
@@ -16,15 +17,17 @@ from rainline.llm.bwt import Transform, repeated_prefixes, transform
 from rainline.llm.shingles import mix
 
 #: Bytes of the anchor in each window. Windows that are equal choose equal anchors.
-ANCHOR = 20
+ANCHOR = 24
 #: Size of the tables of anchors that occur in several documents. They go to all tasks, so their size is fixed.
 #: Fuller tables let more anchors pass that occur once; what is removed stays the same.
 TABLE_BITS = 28
 _RANGES = 256
-#: Bytes of pieces merged at once, and parts they are merged from.
-MERGED_BYTES, PARTS = 4 << 20, 4
+#: Bytes of pieces merged at once, few enough for a processor's cache, and parts they are merged from.
+MERGED_BYTES, PARTS = 1 << 20, 2
 #: Windows whose anchors are looked for at once; below 2 ** 24, as places take 24 bits.
 SECTION = 1 << 23
+#: Slices of documents whose pieces are packed together.
+SLICES_SENT = 4
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -159,7 +162,7 @@ def earliest(texts: list[bytes], ids: np.ndarray, length: int) -> np.ndarray:
     return found
 
 
-def _repeated_runs(slot: np.ndarray, text: list[bytes | None], size: np.ndarray, doc: np.ndarray,
+def _repeated_runs(slot: np.ndarray, text: np.ndarray, size: np.ndarray, doc: np.ndarray,
                    length: int) -> Iterator[tuple[int, int, int]]:
     """(row, first byte, end) of the runs in each piece that an earlier document holds.
 
@@ -212,7 +215,10 @@ def remove_repeats(docs: DataFrame, length: int = 50, key: str = "doc_id", text:
     rows = rows.withColumn("copy", F.hash("text"))
     tables = spark.sparkContext.broadcast(zlib.compress(anchor_tables(rows.select("text"), length).tobytes(), 1))
 
+    lots = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, ...]] = []
         shared, differing = np.frombuffer(zlib.decompress(tables.value), np.uint8).reshape(2, -1)
         bit = lambda table, slot: (table[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8) & 1).astype(bool)
         for batch in slices(batches, "text"):
@@ -220,26 +226,27 @@ def remove_repeats(docs: DataFrame, length: int = 50, key: str = "doc_id", text:
             hashes, first, count, owner = pieces(data, offsets, length)
             slot = (hashes >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
             pick = bit(shared, slot)
-            slot, first, size, owner = slot[pick], first[pick], count[pick] + length - 1, owner[pick]
-            raw = data.tobytes()
-            of = pa.array(owner)
-            texts = [raw[a:a + n] if d else None for a, n, d in zip(first.tolist(), size.tolist(), bit(differing, slot).tolist())]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(slot, pa.int32()), batch.column("doc").take(of), batch.column("copy").take(of),
-                 pa.array(first - offsets[owner], pa.int32()), pa.array(size, pa.int32()), pa.array(texts, pa.binary())],
-                names=["slot", "doc", "copy", "start", "size", "piece"])
+            slot, anchor, first, size, owner = slot[pick], (hashes[pick] >> np.uint64(32)).astype(np.uint32), first[pick], count[pick] + length - 1, owner[pick]
+            raw, differs = data.tobytes(), bit(differing, slot)
+            held.append((anchor, batch.column("doc").to_numpy()[owner], batch.column("copy").to_numpy()[owner],
+                         (first - offsets[owner]).astype(np.int32), size.astype(np.int32), differs,
+                         np.array([raw[a:a + n] for a, n in zip(first[differs].tolist(), size[differs].tolist())], object)))
+            if len(held) == SLICES_SENT:
+                yield _packed(held, lots)
+                held = []
+        if held:
+            yield _packed(held, lots)
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _whole_groups(batches):
-            slot, doc, start, size = (rows.column(c).to_numpy() for c in ("slot", "doc", "start", "size"))
-            found = np.array(list(_repeated_runs(slot, rows.column("piece").to_pylist(), size, doc, length)), np.int64).reshape(-1, 3)
-            of = pa.array(found[:, 0])
+        for anchor, doc, copy, start, size, text in _whole_groups(batches):
+            found = np.array(list(_repeated_runs(anchor, text, size, doc, length)), np.int64).reshape(-1, 3)
+            row = found[:, 0]
             yield pa.RecordBatch.from_arrays(
-                [rows.column("doc").take(of), rows.column("copy").take(of), pa.array(start[found[:, 0]] + found[:, 1], pa.int32()),
-                 pa.array(start[found[:, 0]] + found[:, 2], pa.int32())], names=["doc", "copy", "from", "to"])
+                [pa.array(doc[row]), pa.array(copy[row]), pa.array(start[row] + found[:, 1], pa.int32()),
+                 pa.array(start[row] + found[:, 2], pa.int32())], names=["doc", "copy", "from", "to"])
 
-    sent = (rows.select("doc", "copy", "text").mapInArrow(cut, "slot int, doc bigint, copy int, start int, size int, piece binary")
-            .repartition("slot").sortWithinPartitions("slot"))
+    sent = (rows.select("doc", "copy", "text").mapInArrow(cut, "lot int, pieces binary")
+            .repartition(lots, "lot").sortWithinPartitions("lot"))
     runs = (sent.mapInArrow(compare, "doc bigint, copy int, `from` int, `to` int")
             .groupBy("doc", "copy").agg(F.collect_list(F.struct("from", "to")).alias("runs")))
     schema = docs.select(F.col(key), *[F.lit(0).cast("bigint").alias(c) for c in ("n_bytes", "n_removed", "n_spans")],
@@ -269,20 +276,51 @@ def _without(text: bytes, runs: list[dict[str, int]]) -> tuple[bytes, int]:
     return b"".join([*kept, text[end:]]), n
 
 
-def _whole_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sorted rows joined to about ``MERGED_BYTES`` of pieces, cut only between slots."""
-    held: list[pa.RecordBatch] = []
-    size = 0
+def _packed(held: list[tuple[np.ndarray, ...]], lots: int) -> pa.RecordBatch:
+    """One compressed block of columns for each lot of anchors."""
+    anchor, doc, copy, start, size, differs, text = map(np.concatenate, zip(*held))
+    lot, lot_of_text = anchor % np.uint32(lots), (anchor % np.uint32(lots))[differs]
+    codec, blocks = pa.Codec("zstd"), []
+    for k in range(lots):
+        own = lot == k
+        raw = pickle.dumps([c[own] for c in (anchor, doc, copy, start, size, differs)] + [b"".join(text[lot_of_text == k])])
+        blocks.append(len(raw).to_bytes(8, "little") + codec.compress(raw, asbytes=True))
+    return pa.RecordBatch.from_arrays([pa.array(np.arange(lots), pa.int32()), pa.array(blocks, pa.binary())], names=["lot", "pieces"])
+
+
+def _unpacked(blocks: list[bytes]) -> tuple[np.ndarray, ...]:
+    """All pieces of a lot in the order of their anchors; ``None`` for a text that wasn't sent."""
+    codec, columns = pa.Codec("zstd"), []
+    for block in blocks:
+        *numbers, joined = pickle.loads(codec.decompress(block[8:], int.from_bytes(block[:8], "little"), asbytes=True))
+        size, differs = numbers[4:]
+        text, ends = np.full(len(size), None, object), np.cumsum(size[differs]).tolist()
+        text[differs] = np.array([joined[a:b] for a, b in zip([0, *ends], ends)] + [None], object)[:-1]
+        columns.append((*numbers[:5], text))
+    joined_columns = list(map(np.concatenate, zip(*columns)))
+    order = np.argsort(joined_columns[0], kind="stable")
+    return tuple(c[order] for c in joined_columns)
+
+
+def _whole_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+    """The pieces of each lot in portions of about ``MERGED_BYTES`` of text, cut only between anchors."""
+    def portions(blocks: list[bytes]) -> Iterator[tuple[np.ndarray, ...]]:
+        columns = _unpacked(blocks)
+        anchor, text = columns[0], columns[-1]
+        begins = np.flatnonzero(np.append(len(anchor) > 0, anchor[1:] != anchor[:-1])[:len(anchor)])
+        sent = np.cumsum([len(t) if t is not None else 1 for t in text]) if len(text) else begins
+        portion = sent[begins] // MERGED_BYTES
+        cuts = begins[np.append(len(begins) > 0, portion[1:] != portion[:-1])[:len(begins)]].tolist()
+        for a, b in zip(cuts, [*cuts[1:], len(anchor)]):
+            yield tuple(c[a:b] for c in columns)
+
+    at, held = None, []
     for batch in batches:
-        held.append(batch)
-        size += batch.nbytes
-        if size >= MERGED_BYTES:
-            rows = pa.concat_batches(held)
-            slot = rows.column("slot").to_numpy()
-            cut = int(np.searchsorted(slot, slot[-1]))
-            if cut:
-                yield rows.slice(0, cut)
-            held = [rows.slice(cut)]
-            size = held[0].nbytes
-    if held and sum(b.num_rows for b in held):
-        yield pa.concat_batches(held)
+        for lot, block in zip(batch.column("lot").to_pylist(), batch.column("pieces").to_pylist()):
+            if lot != at and held:
+                yield from portions(held)
+                held = []
+            at = lot
+            held.append(block)
+    if held:
+        yield from portions(held)
