@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 # Characters from U+0000 to U+0020: what a JVM ``String.trim`` removes.
 CTL_CLASS = r"[\x00-\x20]"
 CTL_CHARS = "".join(chr(i) for i in range(0x21))
-# Numerals shorter than this cannot overflow a double, so they parse finite.
-MAX_NUMERAL_CHARS = 300
 
 # A plain decimal numeral: optional sign, digits with an optional fraction, or
 # a bare fraction such as ".70".
@@ -49,7 +47,8 @@ def parse_decimal(c: str | Column) -> Column:
     """A finite double from a plain decimal numeral, ignoring surrounding
     characters at or below U+0020; ``NULL`` for anything else (``NaN``, ``T``)."""
     s = strip_ctl(c)
-    return F.when(s.rlike(DECIMAL_RE) & (F.length(s) < MAX_NUMERAL_CHARS), s.try_cast("double"))
+    value = s.try_cast("double")
+    return F.when(s.rlike(DECIMAL_RE) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
 def parse_int(c: str | Column) -> Column:

@@ -38,7 +38,8 @@ def parse_local_stamp(c: str | Column) -> Column:
 
     ts = F.try_make_timestamp_ntz(
         part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2).cast("decimal(16,6)"))
-    return F.when(s.rlike(LOCAL_STAMP_RE), ts)
+    # Spark reads second 60 as the next minute; no clock shows it.
+    return F.when(s.rlike(LOCAL_STAMP_RE) & (part(18, 2) < 60), ts)
 
 
 def zone_offset(name: Column) -> Column:

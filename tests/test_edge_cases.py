@@ -119,3 +119,14 @@ def test_empty_weather_gives_every_trip(spark):
 def test_double_text_plain_forms(spark):
     df = spark.createDataFrame([(0.0,), (2.5,), (0.0005,), (12345678.0,)], "v double")
     assert [r.t for r in df.select(double_text("v").alias("t")).collect()] == ["0.0", "2.5", "0.0005", "12345678.0"]
+
+
+def test_long_numerals_and_second_sixty(spark):
+    from pyspark.sql import functions as F
+
+    from rainline.functions.text import parse_decimal
+    from rainline.functions.time import parse_local_stamp
+    rows = [("0" * 320 + "1.5", "2024-11-01 10:00:59"), ("9" * 320, "2024-11-01 10:00:60"), ("." + "3" * 320, "2024-11-31 10:00:00")]
+    found = (spark.createDataFrame(rows, "amount string, stamp string")
+             .select(parse_decimal("amount"), parse_local_stamp(F.col("stamp")).isNotNull()).collect())
+    assert [tuple(r) for r in found] == [(1.5, True), (None, False), (1 / 3, False)]
