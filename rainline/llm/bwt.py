@@ -16,18 +16,22 @@ class Transform:
 
 
 def transform(data: np.ndarray, offsets: np.ndarray, base: int = 0) -> Transform:
-    """The transform of distinct strings, each ending in its only byte 0; built by doubling sorted prefixes."""
+    """The transform of distinct strings, each ending in its only byte 0; built by joining ranks of short prefixes."""
     n = len(data)
     place = np.arange(n)
     first, end = np.repeat(offsets[:-1], np.diff(offsets)), np.repeat(offsets[1:], np.diff(offsets))
     rank, ahead = data.astype(np.int64), np.where(place + 1 < end, place + 1, first)
-    for _ in range(int(np.diff(offsets).max(initial=1)).bit_length()):
-        pair = rank * (int(rank.max()) + 1) + rank[ahead]
-        order = np.argsort(pair, kind="stable")
+    order, distinct = place, 0
+    while distinct < n:
+        # As many ranks as fit into one number are compared at once.
+        bits = int(rank.max()).bit_length()
+        joined, step = rank, ahead
+        for _ in range(max(2, 63 // bits) - 1):
+            joined, step = (joined << bits) | rank[step], ahead[step]
+        order, ahead = np.argsort(joined), step
         rank = np.empty(n, np.int64)
-        rank[order] = np.cumsum(np.append(False, np.diff(pair[order]) != 0))
-        ahead = ahead[ahead]
-    order = np.argsort(rank, kind="stable")
+        rank[order] = np.cumsum(np.append(False, np.diff(joined[order]) != 0))
+        distinct = int(rank[order[-1]]) + 1
     previous = np.where(place > first, place - 1, end - 1)
     return Transform(data[previous[order]], order + base)
 
@@ -40,21 +44,26 @@ def repeated_prefixes(parts: list[Transform], depth: int) -> tuple[np.ndarray, n
     before it and sorting by that byte alone, stably, gives the order by k + 1
     bytes. Neighbours share k + 1 bytes if the bytes taken are equal and the
     rows they were taken from shared k, so the common prefixes come with it.
+    A row that shares its prefix with no other never will again, nor will those
+    that start before it, so it leaves the merge.
 
-    Returns the rotations' starts in merged order, and for each the number of
-    the run of rotations that share their first ``depth`` bytes.
+    Returns the starts of the rotations that share their first ``depth`` bytes
+    with others, in merged order, and for each the number of its run.
     """
-    part = np.repeat(np.arange(len(parts), dtype=np.uint8), [len(p.before) for p in parts])
-    run = np.zeros(len(part), np.int32)
-    taken = np.empty(len(part), np.uint8)
+    before = np.concatenate([p.before for p in parts])
+    starts = np.concatenate([p.starts for p in parts])
+    # The row of the rotation that starts one byte earlier: rows with equal bytes before them keep their order.
+    earlier, base = np.empty(len(before), np.int32), 0
+    for p in parts:
+        earlier[base + np.argsort(p.before, kind="stable")] = np.arange(base, base + len(p.before))
+        base += len(p.before)
+    row, run = np.arange(len(before), dtype=np.int32), np.zeros(len(before), np.int32)
     for _ in range(depth):
-        for i, p in enumerate(parts):
-            taken[part == i] = p.before
+        taken = before[row]
         order = np.argsort(taken, kind="stable")
-        byte, shared = taken[order], run[order]
-        part = part[order]
-        run = np.cumsum(np.append(False, (byte[1:] != byte[:-1]) | (shared[1:] != shared[:-1])), dtype=np.int32)
-    starts = np.empty(len(part), np.int64)
-    for i, p in enumerate(parts):
-        starts[part == i] = p.starts
-    return starts, run
+        byte, shared, row = taken[order], run[order], earlier[row[order]]
+        new = np.ones(len(row) + 1, bool)
+        new[1:-1] = (byte[1:] != byte[:-1]) | (shared[1:] != shared[:-1])
+        together = ~(new[:-1] & new[1:])
+        row, run = row[together], np.cumsum(new[:-1][together], dtype=np.int32) - 1
+    return starts[row], run

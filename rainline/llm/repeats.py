@@ -24,52 +24,69 @@ TABLE_BITS = 28
 _RANGES = 256
 #: Bytes of pieces merged at once, few enough for a processor's cache, and parts they are merged from.
 MERGED_BYTES, PARTS = 1 << 20, 2
-#: Windows whose anchors are looked for at once; below 2 ** 24, as places take 24 bits.
-SECTION = 1 << 23
+#: Windows whose anchors are looked for at once, few enough for a processor's cache.
+SECTION = 1 << 16
 #: Slices of documents whose pieces are packed together.
 SLICES_SENT = 4
 _BASE = np.uint64(0x9E3779B97F4A7C15)
+_PLACE = np.uint64(0xFFFFFF)
 
 
-def pieces(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def pieces(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """:func:`_pieces`, for any amount of data: windows are handled in sections, which may cut a piece in two."""
     found = []
     for at in range(0, max(1, len(data)), SECTION):
         part = data[at:at + SECTION + length - 1]
-        hashes, first, count, owner = _pieces(part, np.clip(offsets - at, 0, len(part)), length)
-        found.append((hashes, first + at, count, owner))
-    return tuple(np.concatenate(column) for column in zip(*found))
+        near = offsets[np.searchsorted(offsets, at, side="right") - 1:np.searchsorted(offsets, at + len(part)) + 1]
+        anchor, first, count, text = _pieces(part, np.clip(near - at, 0, len(part)), length)
+        found.append((anchor, first + at, count, text))
+    anchor, first, count, text = (np.concatenate(column) for column in zip(*found))
+    return anchor, first, count, np.searchsorted(offsets, first, side="right") - 1, text
 
 
-def _pieces(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _pieces(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Cut texts into pieces such that every window of ``length`` bytes lies in just one.
 
     A window's anchor is its run of ``ANCHOR`` bytes with the smallest hash, the
     first of several; windows next to each other with the same anchor make one
-    piece. Returns each piece's anchor hash, first byte, number of windows and text.
+    piece. Returns each piece's anchor hash, first byte, number of windows and
+    a hash of its text.
     """
     n, width = len(data) - length + 1, length - ANCHOR + 1
     if n < 1:
-        return np.zeros(0, np.uint64), *(np.zeros(0, np.int64) for _ in range(3))
-    grams = np.zeros(len(data) - ANCHOR + 1, np.uint64)
-    for k in range(ANCHOR):
-        grams = grams * _BASE + data[k:k + len(grams)]
-    grams = mix(grams + np.uint64(1))
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    grams = mix(_run_hashes(data, ANCHOR) + np.uint64(1))
     # The smallest hash in each window, by doubling; its lower bits hold the place, so ties fall to the first.
-    place = np.arange(len(grams), dtype=np.uint64)
-    low = (grams >> np.uint64(24) << np.uint64(24)) | (place & np.uint64(0xFFFFFF))
+    low = (grams & ~_PLACE) | np.arange(len(grams), dtype=np.uint64)
     span = 1
     while 2 * span <= width:
         low, span = np.minimum(low[:-span], low[span:]), 2 * span
-    low = np.minimum(low[:n], low[width - span:width - span + n])
-    starts = np.arange(n)
-    owner = np.searchsorted(offsets, starts, side="right") - 1
-    inside = starts + length <= offsets[owner + 1]
-    anchor = starts + ((low & np.uint64(0xFFFFFF)).astype(np.int64) - starts) % (1 << 24)
-    new = np.append(True, (anchor[1:] != anchor[:-1]) | (owner[1:] != owner[:-1]) | ~inside[:-1]) & inside
-    first = np.flatnonzero(new)
+    anchor = (np.minimum(low[:n], low[width - span:width - span + n]) & _PLACE).astype(np.int64)
+    # Windows that start less than their length before the end of a text would cross it.
+    crossing = np.zeros(len(data) + 1, np.int32)
+    np.add.at(crossing, np.maximum(offsets - length + 1, 0), 1)
+    np.add.at(crossing, offsets, -1)
+    inside = np.cumsum(crossing[:n]) == 0
+    first = np.flatnonzero(np.append(True, (anchor[1:] != anchor[:-1]) | ~inside[:-1]) & inside)
     count = np.add.reduceat(inside.astype(np.int64), first) if len(first) else first
-    return grams[anchor[first]], first, count, owner[first]
+    # A piece has at most 2 * length - ANCHOR bytes; runs of ANCHOR bytes side by side cover it.
+    text, last = count.astype(np.uint64), count + length - 1 - ANCHOR
+    for k in range(0, 2 * length - ANCHOR, ANCHOR):
+        text = mix(text * _BASE + grams[first + np.minimum(k, last)])
+    return grams[anchor[first]], first, count, text
+
+
+def _run_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """A polynomial hash of every run of ``size`` bytes, put together from runs of 1, 2, 4 and more bytes."""
+    part, span, power = data.astype(np.uint64), 1, int(_BASE)
+    whole, done = np.zeros(len(data) + 1, np.uint64), 0
+    while span <= size:
+        if size & span:
+            n = len(data) - done - span + 1
+            whole, done = whole[:n] * np.uint64(power) + part[done:done + n], done + span
+        part = part[:-span] * np.uint64(power) + part[span:]
+        span, power = 2 * span, power * power % (1 << 64)
+    return whole
 
 
 def _joined(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
@@ -86,10 +103,12 @@ def anchor_tables(texts: DataFrame, length: int) -> np.ndarray:
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             data, offsets, _ = _joined(batch)
-            hashes, first, count, owner = pieces(data, offsets, length)
-            words = ((hashes >> np.uint64(32)) << np.uint64(40)) | (piece_hashes(data, first, first + count + length - 1) >> np.uint64(24))
-            ranges = (hashes >> np.uint64(56)).astype(np.int64)
-            order = np.lexsort((owner, words, ranges))
+            hashes, _, _, owner, text = pieces(data, offsets, length)
+            words = ((hashes >> np.uint64(32)) << np.uint64(40)) | (text >> np.uint64(24))
+            ranges = (hashes >> np.uint64(56)).astype(np.uint8)
+            # Owners ascend already, and stable sorts keep that among equal words.
+            order = np.argsort(words, kind="stable")
+            order = order[np.argsort(ranges[order], kind="stable")]
             words, owner, ranges = words[order], owner[order], ranges[order]
             again = np.append(False, (words[1:] == words[:-1]) & (owner[1:] == owner[:-1]) & (ranges[1:] == ranges[:-1]))
             words, ranges = words[~again], ranges[~again]
@@ -129,23 +148,12 @@ def anchor_tables(texts: DataFrame, length: int) -> np.ndarray:
     return table.reshape(2, -1)
 
 
-def piece_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each data[start:end], from one running sum: equal texts get equal hashes anywhere."""
-    if not len(start):
-        return np.zeros(0, np.uint64)
-    powers = np.cumprod(np.full(len(data), _BASE))
-    total = np.append(np.uint64(0), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers))
-    # The sum of a later text is larger by a power of the base, which its inverse takes away.
-    back = np.cumprod(np.full(len(data), np.uint64(pow(int(_BASE), -1, 1 << 64))))
-    return mix((total[end] - total[start]) * back[start])
-
-
 def earliest(texts: list[bytes], ids: np.ndarray, length: int) -> np.ndarray:
     """For every byte of the joined texts the smallest id of a text that holds the window starting there.
 
     The distinct texts are dealt into parts, each part gets its transform, and
     the transforms are merged up to ``length`` bytes: runs of equal prefixes are
-    the repeated windows. A zero byte ends every text, so others are raised by
+    the repeated windows, and all others are held by their own text alone. A zero byte ends every text, so others are raised by
     one and byte 255, which UTF-8 never holds, has no place.
     """
     sizes = np.array([len(t) + 1 for t in texts], np.int64)
@@ -155,10 +163,10 @@ def earliest(texts: list[bytes], ids: np.ndarray, length: int) -> np.ndarray:
     parts: list[Transform] = [transform(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], int(offsets[a]))
                               for a, b in zip(cuts, cuts[1:])]
     starts, run = repeated_prefixes(parts, length)
-    owner = np.repeat(ids, sizes)[starts]
-    low = np.minimum.reduceat(owner, np.flatnonzero(np.append(True, run[1:] != run[:-1])))
-    found = np.empty(len(data), np.int64)
-    found[starts] = low[run]
+    found = np.repeat(ids, sizes)
+    if len(starts):
+        low = np.minimum.reduceat(found[starts], np.flatnonzero(np.append(True, run[1:] != run[:-1])))
+        found[starts] = low[run]
     return found
 
 
@@ -223,7 +231,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, key: str = "doc_id", text:
         bit = lambda table, slot: (table[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8) & 1).astype(bool)
         for batch in slices(batches, "text"):
             data, offsets, _ = _joined(batch)
-            hashes, first, count, owner = pieces(data, offsets, length)
+            hashes, first, count, owner, _ = pieces(data, offsets, length)
             slot = (hashes >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
             pick = bit(shared, slot)
             slot, anchor, first, size, owner = slot[pick], (hashes[pick] >> np.uint64(32)).astype(np.uint32), first[pick], count[pick] + length - 1, owner[pick]
@@ -279,11 +287,13 @@ def _without(text: bytes, runs: list[dict[str, int]]) -> tuple[bytes, int]:
 def _packed(held: list[tuple[np.ndarray, ...]], lots: int) -> pa.RecordBatch:
     """One compressed block of columns for each lot of anchors."""
     anchor, doc, copy, start, size, differs, text = map(np.concatenate, zip(*held))
-    lot, lot_of_text = anchor % np.uint32(lots), (anchor % np.uint32(lots))[differs]
+    lot = (anchor % np.uint32(lots)).astype(np.int64)
+    order, order_of_text = np.argsort(lot, kind="stable"), np.argsort(lot[differs], kind="stable")
+    cuts, cuts_of_text = (np.searchsorted(own, np.arange(lots + 1)) for own in (lot[order], lot[differs][order_of_text]))
+    columns, text = [c[order] for c in (anchor, doc, copy, start, size, differs)], text[order_of_text]
     codec, blocks = pa.Codec("zstd"), []
-    for k in range(lots):
-        own = lot == k
-        raw = pickle.dumps([c[own] for c in (anchor, doc, copy, start, size, differs)] + [b"".join(text[lot_of_text == k])])
+    for a, b, c, d in zip(cuts, cuts[1:], cuts_of_text, cuts_of_text[1:]):
+        raw = pickle.dumps([column[a:b] for column in columns] + [b"".join(text[c:d])])
         blocks.append(len(raw).to_bytes(8, "little") + codec.compress(raw, asbytes=True))
     return pa.RecordBatch.from_arrays([pa.array(np.arange(lots), pa.int32()), pa.array(blocks, pa.binary())], names=["lot", "pieces"])
 
