@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-
 import pickle
 import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -98,7 +98,8 @@ def anchor_tables(texts: DataFrame, length: int) -> np.ndarray:
     """Two bits for every range of anchor hashes: whether two documents share an anchor, and whether its pieces differ.
 
     For each piece the tasks send 24 bits of its anchor's hash and 40 bits of
-    its text's, sorted and dealt out by the 8 bits above, each once a document.
+    its text's, sorted and dealt out by the 8 bits above. Most repeats within a document are left
+    out; the others only let more anchors pass.
     """
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -106,8 +107,7 @@ def anchor_tables(texts: DataFrame, length: int) -> np.ndarray:
             hashes, _, _, owner, text = pieces(data, offsets, length)
             words = ((hashes >> np.uint64(32)) << np.uint64(40)) | (text >> np.uint64(24))
             ranges = (hashes >> np.uint64(56)).astype(np.uint8)
-            # Owners ascend already, and stable sorts keep that among equal words.
-            order = np.argsort(words, kind="stable")
+            order = np.argsort(words)
             order = order[np.argsort(ranges[order], kind="stable")]
             words, owner, ranges = words[order], owner[order], ranges[order]
             again = np.append(False, (words[1:] == words[:-1]) & (owner[1:] == owner[:-1]) & (ranges[1:] == ranges[:-1]))
@@ -171,37 +171,35 @@ def earliest(texts: list[bytes], ids: np.ndarray, length: int) -> np.ndarray:
 
 
 def _repeated_runs(slot: np.ndarray, text: np.ndarray, size: np.ndarray, doc: np.ndarray,
-                   length: int) -> Iterator[tuple[int, int, int]]:
-    """(row, first byte, end) of the runs in each piece that an earlier document holds.
+                   length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, first byte and end of the runs in each piece that an earlier document holds.
 
     Pieces without text are the only one of their slot, so all its rows are
     copies. The others are merged, each distinct text once, with the smallest
     document that has it.
     """
     change = np.append(True, slot[1:] != slot[:-1])
-    group = np.cumsum(change) - 1
-    low = np.minimum.reduceat(doc, np.flatnonzero(change))[group]
-    merged = np.array([i for i, t in enumerate(text) if t is not None], np.int64)
-    alone = np.ones(len(slot), bool)
-    alone[merged] = False
-    for row in np.flatnonzero(alone & (low < doc)).tolist():
-        yield row, 0, int(size[row])
+    low = np.minimum.reduceat(doc, np.flatnonzero(change))[np.cumsum(change) - 1]
+    sent = np.array([t is not None for t in text], bool)
+    copies, merged = np.flatnonzero(~sent & (low < doc)), np.flatnonzero(sent)
     if not len(merged):
-        return
+        return copies, np.zeros(len(copies), np.int64), size[copies].astype(np.int64)
     number: dict[bytes, int] = {}
-    which = np.array([number.setdefault(text[i], len(number)) for i in merged.tolist()], np.int64)
+    which = np.array([number.setdefault(t, len(number)) for t in text[merged]], np.int64)
     smallest = np.full(len(number), np.iinfo(np.int64).max)
     np.minimum.at(smallest, which, doc[merged])
     first = earliest(list(number), smallest, length)
     at = np.append(0, np.cumsum([len(t) + 1 for t in number]))
-    for row, i in zip(merged.tolist(), which.tolist()):
-        before = first[at[i]:at[i + 1] - length] < doc[row]
-        if before.all():
-            yield row, 0, int(size[row])
-        elif before.any():
-            turns = np.flatnonzero(np.diff(np.concatenate([[False], before, [False]]).astype(np.int8)))
-            for a, b in zip(turns[::2].tolist(), turns[1::2].tolist()):
-                yield row, a, b - 1 + length
+    # The windows of all rows in one line; a run begins where the window before isn't repeated or is another row's.
+    windows = size[merged].astype(np.int64) - length + 1
+    begin = np.cumsum(windows) - windows
+    place = np.arange(int(windows.sum())) - np.repeat(begin, windows)
+    before = first[np.repeat(at[which], windows) + place] < np.repeat(doc[merged], windows)
+    starts = np.flatnonzero(before & ((place == 0) | ~np.append(False, before[:-1])))
+    ends = np.flatnonzero(before & np.append((place[1:] == 0) | ~before[1:], True))
+    row = merged[np.searchsorted(begin, starts, side="right") - 1]
+    return (np.concatenate([copies, row]), np.concatenate([np.zeros(len(copies), np.int64), place[starts]]),
+            np.concatenate([size[copies], place[ends] + length]))
 
 
 def remove_repeats(docs: DataFrame, length: int = 50, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -247,11 +245,10 @@ def remove_repeats(docs: DataFrame, length: int = 50, key: str = "doc_id", text:
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for anchor, doc, copy, start, size, text in _whole_groups(batches):
-            found = np.array(list(_repeated_runs(anchor, text, size, doc, length)), np.int64).reshape(-1, 3)
-            row = found[:, 0]
+            row, begin, end = _repeated_runs(anchor, text, size, doc, length)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(doc[row]), pa.array(copy[row]), pa.array(start[row] + found[:, 1], pa.int32()),
-                 pa.array(start[row] + found[:, 2], pa.int32())], names=["doc", "copy", "from", "to"])
+                [pa.array(doc[row]), pa.array(copy[row]), pa.array(start[row] + begin, pa.int32()),
+                 pa.array(start[row] + end, pa.int32())], names=["doc", "copy", "from", "to"])
 
     sent = (rows.select("doc", "copy", "text").mapInArrow(cut, "lot int, pieces binary")
             .repartition(lots, "lot").sortWithinPartitions("lot"))
@@ -262,26 +259,31 @@ def remove_repeats(docs: DataFrame, length: int = 50, key: str = "doc_id", text:
 
     def remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            texts = utf8_bytes(batch.column("text")).to_pylist()
-            results = [_without(t, r or []) for t, r in zip(texts, batch.column("runs").to_pylist())]
+            data, offsets, _ = _joined(batch)
+            removed, spans, kept = _without(data, offsets, batch.column("runs"))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(list(map(len, texts)), pa.int64()),
-                 pa.array([len(t) - len(kept) for t, (kept, _) in zip(texts, results)], pa.int64()),
-                 pa.array([n for _, n in results], pa.int64()), pa.array([kept for kept, _ in results], pa.binary())],
-                names=schema.names)
+                [batch.column(0), pa.array(np.diff(offsets), pa.int64()), pa.array(removed, pa.int64()),
+                 pa.array(spans, pa.int64()), pa.array(kept, pa.binary())], names=schema.names)
 
     return (rows.join(runs, ["doc", "copy"], "left").select(key, "text", "runs").mapInArrow(remove, schema))
 
 
-def _without(text: bytes, runs: list[dict[str, int]]) -> tuple[bytes, int]:
-    """What is left of a text, and how many runs were removed after joining those that touch."""
-    kept, end, n = [], 0, 0
-    for run in sorted(runs, key=lambda r: r["from"]):
-        if run["from"] > end or n == 0:
-            kept.append(text[end:run["from"]])
-            n += 1
-        end = max(end, run["to"])
-    return b"".join([*kept, text[end:]]), n
+def _without(data: np.ndarray, offsets: np.ndarray, runs: pa.ListArray) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+    """For each text the number of bytes and of joined runs removed, and the bytes that are left."""
+    flat = runs.flatten()
+    shift = np.repeat(offsets[:-1], pc.fill_null(pc.list_value_length(runs), 0).to_numpy(zero_copy_only=False))
+    depth = np.zeros(len(data) + 1, np.int32)
+    np.add.at(depth, shift + flat.field("from").to_numpy(), 1)
+    np.add.at(depth, shift + flat.field("to").to_numpy(), -1)
+    gone = np.cumsum(depth[:-1]) > 0
+    begins = gone & ~np.append(False, gone[:-1])[:len(gone)]
+    # A text's first byte begins a run of its own, even right after one that ends the text before.
+    heads = offsets[:-1][np.diff(offsets) > 0]
+    begins[heads] = gone[heads]
+    total = lambda flags: np.diff(np.append(0, np.cumsum(flags))[offsets])
+    removed, left = total(gone), data[~gone].tobytes()
+    ends = np.cumsum(np.diff(offsets) - removed).tolist()
+    return removed, total(begins), [left[a:b] for a, b in zip([0, *ends], ends)]
 
 
 def _packed(held: list[tuple[np.ndarray, ...]], lots: int) -> pa.RecordBatch:
