@@ -58,22 +58,20 @@ def parse_int(c: str | Column) -> Column:
     return F.when(s.rlike(INTEGER_RE), s.try_cast("int"))
 
 
-def parse_long_exact(c: str | Column) -> Column:
-    """A BIGINT from text that is exactly a whole number, else ``NULL``."""
-    s = col(c)
-    return F.when(s.rlike(INTEGER_RE), s.try_cast("bigint"))
-
-
 def double_text(c: str | Column) -> Column:
     """Render a double as the shortest decimal that reads back as the same value,
     with at least one digit after the point (``0.0``, ``2.5``,
     ``8.100000000000001``).
 
-    Spark's cast produces exactly this for magnitudes between 1e-3 and 1e7; the
-    rarer scientific forms are expanded to plain digits.
+    Spark's cast produces exactly this for magnitudes between 1e-3 and 1e7. Its
+    scientific form (``-1.25E-5``) has one digit before the point; its digits are
+    moved by the exponent, so any finite value comes out whole.
     """
-    v = col(c)
-    s = v.cast("string")
-    plain = F.regexp_replace(v.cast("decimal(38,18)").cast("string"), "0+$", "")
-    plain = F.when(plain.endswith("."), F.concat(plain, F.lit("0"))).otherwise(plain)
+    s = col(c).cast("string")
+    digits = F.regexp_replace(F.regexp_replace(s, "E.*|[-.]", ""), "(?<=.)0+$", "")
+    exponent = F.regexp_extract(s, "E(-?[0-9]+)$", 1).try_cast("int")
+    rest = F.substring(digits, exponent + 2, F.length(digits))
+    large = F.concat(F.rpad(digits, exponent + 1, F.lit("0")), F.lit("."), F.when(rest == "", F.lit("0")).otherwise(rest))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    plain = F.concat(F.when(s.startswith("-"), F.lit("-")).otherwise(F.lit("")), F.when(exponent < 0, small).otherwise(large))
     return F.when(s.contains("E"), plain).otherwise(s)

@@ -50,22 +50,24 @@ def ms_to_s(c: str | Column) -> Column:
     return F.floor(ms.cast("decimal(20,0)") / F.lit(1000)).cast("bigint")
 
 
-def parse_pairs(text: Column) -> Column:
-    """``MAP<STRING,STRING>`` of the pairs in ``text``; a later repeat of a name wins."""
-    names = F.regexp_extract_all(text, F.lit(PAIR_RE), 1)
-    values = F.regexp_extract_all(text, F.lit(PAIR_RE), 2)
-    entries = F.reverse(F.arrays_zip(names.alias("k"), values.alias("v")))
-    reversed_names = F.reverse(names)
-    last_of_each = F.filter(entries, lambda e, i: F.array_position(reversed_names, e["k"]) == i + 1)
-    return F.map_from_entries(last_of_each)
+def with_attrs(lines: DataFrame, text: Column) -> DataFrame:
+    """Add ``attrs``, the ``MAP<STRING,STRING>`` of the pairs in ``text``; a later repeat of a name wins.
+
+    Names and values are columns before the map is built from them, so that
+    each line is searched once and not again for every pair.
+    """
+    names, values = (F.reverse(F.regexp_extract_all(text, F.lit(PAIR_RE), i)) for i in (1, 2))
+    found = lines.select("*", F.explode(F.array(F.struct(names.alias("k"), values.alias("v")))).alias("_pairs"))
+    entries = F.arrays_zip(F.col("_pairs.k").alias("k"), F.col("_pairs.v").alias("v"))
+    last_of_each = F.filter(entries, lambda e, i: F.array_position(F.col("_pairs.k"), e["k"]) == i + 1)
+    return found.withColumn("attrs", F.map_from_entries(last_of_each)).drop("_pairs")
 
 
 def history_events(lines: DataFrame) -> DataFrame:
     """``job_id, line_no, event, attrs`` for every line holding a space."""
     parts = F.split(F.col("line"), " ", 2)
-    return (lines.filter((F.instr("line", " ") > 0) & F.col("job_id").isNotNull())
-            .select("job_id", "line_no", F.get(parts, 0).alias("event"),
-                    parse_pairs(F.get(parts, 1)).alias("attrs")))
+    return (with_attrs(lines.filter((F.instr("line", " ") > 0) & F.col("job_id").isNotNull()), F.get(parts, 1))
+            .select("job_id", "line_no", F.get(parts, 0).alias("event"), "attrs"))
 
 
 def task_times(events: DataFrame) -> DataFrame:
@@ -169,8 +171,8 @@ def phase_timeline(tasks: DataFrame) -> DataFrame:
     Every interval contributes +1 at its (clamped) start and -1 at its
     (clamped) end; seconds of the span without a boundary come from a spine of
     the span's seconds; a running sum per job gives the counts, zeros included.
-    The per-second rows are hash-partitioned by job once, and the aggregation
-    and the running-sum window reuse that partitioning.
+    Marks are combined by job and second in each task first, so a job's window
+    gets one row a second however many tasks the job ran.
     """
     span = (job_span(tasks).filter(F.col("start_s").isNotNull() & F.col("end_s").isNotNull()
                                    & (F.col("end_s") > F.col("start_s")))
@@ -190,9 +192,11 @@ def phase_timeline(tasks: DataFrame) -> DataFrame:
                        F.inline(F.array(step(at("begin_s"), 1), step(at("end_s"), -1))))
     marks = deltas.filter(F.col("time") < F.col("_len")).drop("_len")
     zero = [F.lit(0).alias(n) for n in names]
-    spine = span.select("job_id", F.explode(F.sequence(F.lit(0).cast("bigint"), hi - lo - 1)).alias("time"), *zero)
-    steps = marks.unionByName(spine).repartition("job_id")
-    per_second = steps.groupBy("job_id", "time").agg(*[F.sum(n).alias(n) for n in names])
+    # Hours first: no row holds an array of all seconds of a long job.
+    hour, last = F.col("_hour"), hi - lo - 1
+    hours = span.select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), last, F.lit(3600).cast("bigint"))).alias("_hour"))
+    spine = hours.select("job_id", F.explode(F.sequence(hour, F.least(hour + 3599, last))).alias("time"), *zero)
+    per_second = marks.unionByName(spine).groupBy("job_id", "time").agg(*[F.sum(n).alias(n) for n in names])
     running = Window.partitionBy("job_id").orderBy("time").rowsBetween(Window.unboundedPreceding, 0)
     return per_second.select("job_id", "time", *[F.sum(n).over(running).cast("bigint").alias(n) for n in names])
 
@@ -273,8 +277,8 @@ def history_malformed_lines(lines: DataFrame) -> DataFrame:
     """Lines the history jobs cannot use: ``no_space``, ``bad_time`` (an attempt
     time that is not a whole number) or ``no_task`` (an attempt without TASKID)."""
     parts = F.split(F.col("line"), " ", 2)
-    with_attrs = lines.select("job_id", "line_no", "line", F.get(parts, 0).alias("event"),
-                              F.when(F.instr("line", " ") > 0, parse_pairs(F.get(parts, 1))).alias("attrs"))
+    events = (with_attrs(lines, F.when(F.instr("line", " ") > 0, F.get(parts, 1)))
+              .select("job_id", "line_no", "line", F.get(parts, 0).alias("event"), "attrs"))
     is_attempt = F.col("event").isin(*ATTEMPT_KINDS)
     bad_time = F.lit(False)
     for name in TIME_ATTRS:
@@ -282,7 +286,7 @@ def history_malformed_lines(lines: DataFrame) -> DataFrame:
     reason = (F.when(F.instr("line", " ") == 0, F.lit("no_space"))
               .when(is_attempt & bad_time, F.lit("bad_time"))
               .when(is_attempt & ~has("TASKID"), F.lit("no_task")))
-    return (with_attrs.select("job_id", "line_no", "line", reason.alias("reason"))
+    return (events.select("job_id", "line_no", "line", reason.alias("reason"))
             .filter(F.col("reason").isNotNull()))
 
 

@@ -23,8 +23,10 @@ def history_report(spark: SparkSession, history_lines: DataFrame, out: str) -> D
     events = h.history_events(history_lines)
     tasks = h.task_times(events)
     write_per_job(h.reduce_summary(tasks, h.reduce_output_bytes(events)), f"{out}/reduce_report", ["task_id"])
-    write_per_job(h.phase_timeline(tasks), f"{out}/timeline", ["time"])
-    return spark.read.parquet(f"{out}/timeline").select("job_id", "time", "maps", "shuffle", "merge", "reduce")
+    timeline = h.phase_timeline(tasks)
+    write_per_job(timeline, f"{out}/timeline", ["time"])
+    # The schema is named because a log without tasks leaves no file to learn it from.
+    return spark.read.schema(timeline.schema).parquet(f"{out}/timeline").select("job_id", "time", "maps", "shuffle", "merge", "reduce")
 
 
 def job_history_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,9 +4,8 @@ the enriched trip table.
 Both are Parquet tables partitioned by date and updated with dynamic partition
 overwrite: a merge reads the partitions it touches, combines them with the new
 rows, checkpoints the result (cutting lineage to the table being rewritten)
-and overwrites just those partitions. A merge is committed by Spark's staging
-rename, so a stopped merge leaves the previous table, and repeating a merge
-gives the same table.
+and overwrites just those partitions, one after another. Repeating a merge
+gives the same table, and completes one that was stopped.
 """
 
 from __future__ import annotations
@@ -19,15 +18,20 @@ from pyspark.sql import functions as F
 from rainline.operators import enrich
 from rainline.operators.joins import checked_broadcast
 from rainline.operators.keyed import dedupe_positions, last_per_key
-from rainline.plans.ingest import path_exists, replace_by_key
+from rainline.plans.ingest import path_exists, read_stored, replace_by_key
 from rainline.session import checkpoint_root, configure, scratch_dir
 from rainline.sources.lines import load_lines
 from rainline.sources.tables import read_table, table_path
-from rainline.sources.trips import TRIP_TABLE_COLUMNS
+from rainline.sources.trips import TRIP_FIELDS, TRIP_TABLE_COLUMNS
 from rainline.sources.weather import read_weather, weather_rejects
 
+#: Stored minute table.
+MINUTE_SCHEMA = "minute timestamp, precip double, source_file string, line_no bigint, obs_date date"
 MINUTE_COLUMNS = ["minute", "precip", "source_file", "line_no"]
 ENRICHED_COLUMNS = TRIP_TABLE_COLUMNS + ["rain", "matched"]
+#: Stored table of enriched trips.
+ENRICHED_SCHEMA = (", ".join(f"{name} {kind}" for name, kind in TRIP_FIELDS)
+                   + ", source_file string, line_no bigint, rain double, matched boolean, pickup_date date")
 
 
 def overwrite_partitions(spark: SparkSession, rows: DataFrame, table: str, partition_col: str) -> None:
@@ -48,7 +52,7 @@ def merge_weather_minutes(spark: SparkSession, weather_lines: DataFrame, table:
          .partitionBy("source_file").parquet(rejects))
     new = enrich.minute_table(read_weather(weather_lines)).select(*MINUTE_COLUMNS)
     if path_exists(spark, table):
-        existing = spark.read.parquet(table)
+        existing = read_stored(spark, table, new.withColumn("obs_date", F.to_date("minute")).schema)
         touched = new.select(F.to_date("minute").alias("obs_date")).distinct()
         old = existing.join(touched, "obs_date", "left_semi").select(*MINUTE_COLUMNS)
         new = last_per_key(old.unionByName(new), ["minute"], ["source_file", "line_no"],
@@ -70,12 +74,12 @@ def upsert_weather_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
     for name in weather_files(lines):
         merge_weather_minutes(spark, lines.filter(F.col("source_file") == name), f"{work}/minutes",
                               f"{work}/rejects")
-    return spark.read.parquet(f"{work}/minutes").select(*MINUTE_COLUMNS)
+    return read_stored(spark, f"{work}/minutes", MINUTE_SCHEMA).select(*MINUTE_COLUMNS)
 
 
 def enrich_rows(spark: SparkSession, trips: DataFrame, minutes_table: str) -> DataFrame:
     if path_exists(spark, minutes_table):
-        minutes, _ = checked_broadcast(spark.read.parquet(minutes_table).select("minute", "precip"))
+        minutes, _ = checked_broadcast(read_stored(spark, minutes_table, MINUTE_SCHEMA).select("minute", "precip"))
     else:
         minutes = spark.createDataFrame([], "minute timestamp, precip double")
     return enrich.enrich_by_minute(trips.select(*TRIP_TABLE_COLUMNS), minutes)
@@ -86,23 +90,27 @@ def merge_trip_files(spark: SparkSession, trips: DataFrame, work: str) -> None:
     replace the rows of their files in the enriched table."""
     rows = enrich_rows(spark, dedupe_positions(trips), f"{work}/minutes")
     replace_by_key(spark, f"{work}/enriched", rows.withColumn("pickup_date", F.to_date("pickup_datetime")),
-                   "source_file", "pickup_date")
+                   trips.select("source_file"), "pickup_date")
 
 
 def merge_weather_correction(spark: SparkSession, weather_lines: DataFrame, work: str) -> None:
-    """Merge arriving weather lines, then re-enrich only the date partitions
-    holding a minute whose kept amount changed or appeared."""
+    """Merge arriving weather lines, then enrich the trips of their dates again
+    where a stored trip's rain is no longer that of its minute.
+
+    What is stale is found by comparing stored and current rain, not from what
+    this merge changed, so merging again after a stop still finds it.
+    """
     minutes_table, enriched_table = f"{work}/minutes", f"{work}/enriched"
-    before = (spark.read.parquet(minutes_table).select("minute", "precip").checkpoint(eager=True)
-              if path_exists(spark, minutes_table) else None)
     merge_weather_minutes(spark, weather_lines, minutes_table)
     if not path_exists(spark, enriched_table):
         return
-    after = spark.read.parquet(minutes_table).select("minute", "precip")
-    changed = after if before is None else after.join(before, ["minute", "precip"], "left_anti")
-    dates = changed.select(F.to_date("minute").alias("pickup_date")).distinct()
-    affected = spark.read.parquet(enriched_table).join(dates, "pickup_date", "left_semi")
-    rows = enrich_rows(spark, affected, minutes_table).withColumn("pickup_date", F.to_date("pickup_datetime"))
+    dates = read_weather(weather_lines).select(F.to_date("observed_at").alias("pickup_date")).distinct()
+    stored = read_stored(spark, enriched_table, ENRICHED_SCHEMA).join(dates, "pickup_date", "left_semi")
+    current = enrich_rows(spark, stored, minutes_table).select(*ENRICHED_COLUMNS)
+    place = ["source_file", "line_no", "pickup_datetime", "rain", "matched"]
+    stale = (current.select(*place).join(stored.select(*place), place, "left_anti")
+             .select(F.to_date("pickup_datetime").alias("pickup_date")).distinct())
+    rows = current.withColumn("pickup_date", F.to_date("pickup_datetime")).join(stale, "pickup_date", "left_semi")
     overwrite_partitions(spark, rows, enriched_table, "pickup_date")
 
 
@@ -134,4 +142,4 @@ def merge_enriched_trips(spark: SparkSession, tables_dir: str, batches: int = 2)
             merge_trip_files(spark, trips.filter(F.col("source_file").isin(names)), work)
         else:
             merge_weather_correction(spark, weather.filter(F.col("source_file").isin(names)), work)
-    return spark.read.parquet(f"{work}/enriched").select(*ENRICHED_COLUMNS)
+    return read_stored(spark, f"{work}/enriched", ENRICHED_SCHEMA).select(*ENRICHED_COLUMNS)

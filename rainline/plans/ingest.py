@@ -5,8 +5,7 @@ replaced by the new ones: every date partition touched by the files (before or
 now) is rebuilt from the rows of other files plus the new rows and rewritten
 with dynamic partition overwrite, so other dates are not rewritten. Rows are
 first checkpointed, which cuts the lineage to the table being overwritten, and
-the overwrite is committed by Spark's staging folder rename: a stopped load
-leaves the previous table, and running it again gives the same table.
+dates are replaced one after another. Running a stopped load again completes it.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rainline.operators.keyed import dedupe_positions
 from rainline.session import checkpoint_root, configure, scratch_dir
@@ -32,39 +32,51 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def replace_by_key(spark: SparkSession, table: str, new_rows: DataFrame, key: str, partition_col: str) -> None:
-    """Replace every row of ``table`` whose ``key`` occurs in ``new_rows``.
+def read_stored(spark: SparkSession, table: str, schema: StructType | str) -> DataFrame:
+    """The rows of a stored table, also of one that holds no file yet, without the marks of emptied dates."""
+    return spark.read.schema(schema).parquet(table).filter(F.col("source_file").isNotNull())
 
-    Only partitions holding a replaced or a new row are rewritten.
+
+def replace_by_key(spark: SparkSession, table: str, new_rows: DataFrame, keys: DataFrame, partition_col: str) -> None:
+    """Replace every row of ``table`` whose key occurs in ``keys`` (one column) by ``new_rows``.
+
+    Only partitions holding a replaced or a new row are rewritten. Spark leaves
+    partitions alone for which nothing is written, so one that loses all of its
+    rows gets a row without ``source_file``, which :func:`read_stored` skips.
     """
-    keys = new_rows.select(key).distinct()
-    if path_exists(spark, table):
-        existing = spark.read.parquet(table)
+    checkpoint_root(spark)
+    if not path_exists(spark, table):
+        rows = new_rows.checkpoint(eager=True)
+    else:
+        key, keys = keys.columns[0], keys.distinct()
+        existing = read_stored(spark, table, new_rows.schema)
         touched_old = existing.join(keys, key, "left_semi").select(partition_col)
         touched = (touched_old.unionByName(new_rows.select(partition_col)).distinct()
-                   .select(F.col(partition_col).alias("_touched")))
+                   .select(F.col(partition_col).alias("_touched"))).checkpoint(eager=True)
         # Null-safe: rows without a date share the NULL partition.
         in_touched = existing[partition_col].eqNullSafe(touched["_touched"])
         kept = existing.join(touched, in_touched, "left_semi").join(keys, key, "left_anti")
-        rows = kept.select(*existing.columns).unionByName(new_rows.select(*existing.columns))
-    else:
-        rows = new_rows
-    checkpoint_root(spark)
-    rows = rows.checkpoint(eager=True)
+        rows = kept.select(*new_rows.columns).unionByName(new_rows).checkpoint(eager=True)
+        emptied = touched.join(rows, touched["_touched"].eqNullSafe(rows[partition_col]), "left_anti")
+        rows = rows.unionByName(emptied.select(F.col("_touched").alias(partition_col)), allowMissingColumns=True)
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(table))
 
 
+def dated_trips(parsed: DataFrame) -> DataFrame:
+    return (parsed.filter(F.col("reject_reason").isNull()).select(*TRIP_TABLE_COLUMNS, "raw")
+            .withColumn("pickup_date", F.to_date("pickup_datetime")))
+
+
 def load_trip_files(spark: SparkSession, lines: DataFrame, table: str, rejects: str) -> None:
     """Load one batch of trip lines (``source_file, line_no, raw``)."""
     configure(spark)
     parsed = parse_trip_lines(lines)
-    trips = dedupe_positions(parsed.filter(F.col("reject_reason").isNull())
-                             .select(*TRIP_TABLE_COLUMNS, "raw")
-                             .withColumn("pickup_date", F.to_date("pickup_datetime")))
+    trips = dedupe_positions(dated_trips(parsed))
     bad = dedupe_positions(parsed.filter(F.col("reject_reason").isNotNull())
                            .select("source_file", "line_no", "raw", F.col("reject_reason").alias("reason")))
-    replace_by_key(spark, table, trips, "source_file", "pickup_date")
+    # A file is replaced even if none of its lines is accepted now.
+    replace_by_key(spark, table, trips, lines.select("source_file"), "pickup_date")
     (bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("source_file").parquet(rejects))
 
@@ -80,4 +92,4 @@ def ingest_trip_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = sorted(r[0] for r in lines.select("source_file").distinct().collect())
     again = files[: max(1, len(files) // 2)]
     load_trip_files(spark, lines.filter(F.col("source_file").isin(again)), table, rejects)
-    return spark.read.parquet(table).select(*TABLE_COLUMNS)
+    return read_stored(spark, table, dated_trips(parse_trip_lines(lines)).schema).select(*TABLE_COLUMNS)

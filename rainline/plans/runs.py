@@ -19,6 +19,7 @@ from rainline.operators import enrich
 from rainline.operators.joins import checked_broadcast
 from rainline.operators.normalize import split_rejects
 from rainline.operators.ordering import minute_order, number_rows
+from rainline.plans.ingest import path_exists
 from rainline.session import configure, scratch_dir
 from rainline.sources.lines import load_lines
 from rainline.sources.tables import table_path
@@ -70,6 +71,8 @@ def run_enrichment(spark: SparkSession, trips_path: str, weather_path: str, out:
     configure(spark)
     run_id = run_id if run_id is not None else new_run_id()
     path = f"{out.rstrip('/')}/{run_id}"
+    if path_exists(spark, path):
+        raise FileExistsError(f"run folder {path} exists already")
     trip_lines, weather_lines = load_lines(spark, trips_path), load_lines(spark, weather_path)
     split_rejects(trip_lines, weather_lines).write.mode("errorifexists").parquet(f"{path}.rejects")
     lines = enriched_lines(trip_lines, weather_lines, zone)

@@ -45,7 +45,8 @@ def parse_trip_lines(lines: DataFrame) -> DataFrame:
     part of any field; ``raw`` keeps the line as stored.
     """
     fields = split_fields(drop_trailing_cr(F.col("raw")))
-    parsed = lines.withColumn("_f", fields)
+    # A generator's output: filters on the fields stay above it, so each line is split once.
+    parsed = lines.select("*", F.explode(F.array(fields)).alias("_f"))
     typed = [_typed(F.get(F.col("_f"), i), kind).cast(kind).alias(name)
              for i, (name, kind) in enumerate(TRIP_FIELDS)]
     out = parsed.select("*", *typed)

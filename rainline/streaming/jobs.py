@@ -1,7 +1,9 @@
 """Streaming versions of the enrichment, minute counts, minute table and task
 times. The ``stream_*`` functions taking ``(spark, tables_dir)`` run a stream
 over a landed table until it is drained (``availableNow``) and return the
-final result read back from the sink."""
+final result read back from the sink. Output and checkpoint lie in ``work``: a
+call with the same folder goes on where the last one stopped, and without it
+each call starts anew."""
 
 from __future__ import annotations
 
@@ -14,7 +16,7 @@ from rainline.operators import enrich, history
 from rainline.operators.joins import checked_broadcast
 from rainline.plans.incremental import MINUTE_COLUMNS, merge_weather_minutes
 from rainline.session import configure, scratch_dir
-from rainline.sources.tables import read_table
+from rainline.sources.tables import read_table, table_path
 from rainline.sources.trips import parse_trip_lines
 from rainline.sources.weather import read_weather
 
@@ -22,10 +24,19 @@ DEFAULT_LATENESS = "31 days"
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """A named table of ``tables_dir`` read as a stream of files."""
-    schema = read_table(spark, tables_dir, name).schema
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir))
+    """A named table of ``tables_dir``, one file or a folder of part files, read as a stream of files."""
+    path = table_path(tables_dir, name)
+    stream = (spark.readStream.schema(read_table(spark, tables_dir, name).schema)
+              .option("maxFilesPerTrigger", files_per_batch))
+    if is_folder(spark, path):
+        return stream.parquet(path)
+    return stream.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.getFileStatus(hadoop_path).isDirectory()
 
 
 def batch_writer(sink: str, fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
@@ -59,9 +70,10 @@ def trips_per_minute_stream(trips: DataFrame, lateness: str = DEFAULT_LATENESS)
                     F.col("window.end").cast("timestamp_ntz").alias("window_end"), "trips"))
 
 
-def stream_trips_per_minute(spark: SparkSession, tables_dir: str, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+def stream_trips_per_minute(spark: SparkSession, tables_dir: str, lateness: str = DEFAULT_LATENESS,
+                            work: str | None = None) -> DataFrame:
     configure(spark)
-    work = scratch_dir(spark, "stream-trips-per-minute")
+    work = work or scratch_dir(spark, "stream-trips-per-minute")
     counts = trips_per_minute_stream(stream_table(spark, tables_dir, "taxi_trips"), lateness)
     run_until_drained(counts.writeStream.outputMode("update").foreachBatch(batch_writer(f"{work}/changes")),
                       f"{work}/checkpoint")
@@ -69,10 +81,10 @@ def stream_trips_per_minute(spark: SparkSession, tables_dir: str, lateness: str
     return latest_per_key(changes, ["window_start"], ["window_end", "trips"])
 
 
-def stream_task_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_task_times(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Per-task phase times kept in streaming state across micro-batches."""
     configure(spark)
-    work = scratch_dir(spark, "stream-task-times")
+    work = work or scratch_dir(spark, "stream-task-times")
     lines = stream_table(spark, tables_dir, "history_lines").select("job_id", "line_no", "line")
     tasks = history.task_times(history.history_events(lines))
     run_until_drained(tasks.writeStream.outputMode("update").foreachBatch(batch_writer(f"{work}/changes")),
@@ -81,10 +93,10 @@ def stream_task_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_per_key(changes, ["job_id", "task_id", "kind"], ["start_s", "shuffle_s", "sort_s", "finish_s"])
 
 
-def stream_weather_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_weather_minutes(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Upsert each micro-batch of weather lines into the stored minute table."""
     configure(spark)
-    work = scratch_dir(spark, "stream-weather-minutes")
+    work = work or scratch_dir(spark, "stream-weather-minutes")
     table, rejects = f"{work}/minutes", f"{work}/rejects"
     lines = (stream_table(spark, tables_dir, "weather_lines")
              .select("source_file", "line_no", F.col("line").alias("raw")))
@@ -96,11 +108,11 @@ def stream_weather_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table).select(*MINUTE_COLUMNS)
 
 
-def stream_enrich_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_enrich_trips(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Enrich trip lines as they land, against a weather minute table fixed
     before the stream starts; rejects go to a quarantine sink."""
     configure(spark)
-    work = scratch_dir(spark, "stream-enrich-trips")
+    work = work or scratch_dir(spark, "stream-enrich-trips")
     weather = read_table(spark, tables_dir, "weather_lines").select("source_file", "line_no", F.col("line").alias("raw"))
     minutes, _ = checked_broadcast(enrich.minute_table(read_weather(weather)))
     lines = (stream_table(spark, tables_dir, "trip_lines")
