@@ -44,6 +44,7 @@ def repeated_prefixes(parts: list[Transform], depth: int) -> tuple[np.ndarray, n
     before it and sorting by that byte alone, stably, gives the order by k + 1
     bytes. Neighbours share k + 1 bytes if the bytes taken are equal and the
     rows they were taken from shared k, so the common prefixes come with it.
+    Bytes are taken in pairs, one alone first if ``depth`` is odd.
     A row that shares its prefix with no other never will again, nor will those
     that start before it, so it leaves the merge.
 
@@ -57,11 +58,12 @@ def repeated_prefixes(parts: list[Transform], depth: int) -> tuple[np.ndarray, n
     for p in parts:
         earlier[base + np.argsort(p.before, kind="stable")] = np.arange(base, base + len(p.before))
         base += len(p.before)
+    pair, before_pair = before[earlier].astype(np.uint16) << 8 | before, earlier[earlier]
     row, run = np.arange(len(before), dtype=np.int32), np.zeros(len(before), np.int32)
-    for _ in range(depth):
-        taken = before[row]
+    for symbol, step in [(before, earlier)] * (depth % 2) + [(pair, before_pair)] * (depth // 2):
+        taken = symbol[row]
         order = np.argsort(taken, kind="stable")
-        byte, shared, row = taken[order], run[order], earlier[row[order]]
+        byte, shared, row = taken[order], run[order], step[row[order]]
         new = np.ones(len(row) + 1, bool)
         new[1:-1] = (byte[1:] != byte[:-1]) | (shared[1:] != shared[:-1])
         together = ~(new[:-1] & new[1:])

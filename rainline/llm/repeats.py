@@ -50,7 +50,8 @@ def _pieces(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
     A window's anchor is its run of ``ANCHOR`` bytes with the smallest hash, the
     first of several; windows next to each other with the same anchor make one
     piece. Returns each piece's anchor hash, first byte, number of windows and
-    a hash of its text.
+    a hash of its text. Chosen anchors have small hashes, so these are hashed
+    again to spread evenly.
     """
     n, width = len(data) - length + 1, length - ANCHOR + 1
     if n < 1:
@@ -73,7 +74,7 @@ def _pieces(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
     text, last = count.astype(np.uint64), count + length - 1 - ANCHOR
     for k in range(0, 2 * length - ANCHOR, ANCHOR):
         text = mix(text * _BASE + grams[first + np.minimum(k, last)])
-    return grams[anchor[first]], first, count, text
+    return mix(grams[anchor[first]]), first, count, text
 
 
 def _run_hashes(data: np.ndarray, size: int) -> np.ndarray:
