@@ -7,11 +7,12 @@ inside each task before anything is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rainline.functions.amounts import scale_with_default
 from rainline.functions.time import floor_minute_ntz, minute_ms, minute_text
-from rainline.operators.keyed import dedupe_positions
+from rainline.operators.keyed import dedupe_positions, last_per_key
 
 QUANTILES = [0.5, 0.9, 0.99]
 
@@ -126,6 +127,23 @@ def weather_feed_coverage(observations: DataFrame) -> DataFrame:
                  F.count_distinct(F.when(F.col("precip") > 0, minute)).alias("rainy_minutes")))
 
 
+def weather_rain_spells(observations: DataFrame) -> DataFrame:
+    """Longest runs of rainy minutes of each feed, one minute after another, with their total rain.
+
+    In a run, minutes and their row numbers grow alike, so their difference
+    names it. The window holds a feed's rainy minutes, not its observations.
+    """
+    minutes = last_per_key(observations.withColumn("minute", F.date_trunc("minute", "observed_at")),
+                           ["source_file", "minute"], ["line_no"], ["precip"])
+    in_feed = Window.partitionBy("source_file").orderBy("minute")
+    spell = F.unix_seconds("minute") / 60 - F.row_number().over(in_feed)
+    return (minutes.filter(F.col("precip") > 0).withColumn("_spell", spell.cast("bigint"))
+            .groupBy("source_file", "_spell")
+            .agg(F.min("minute").alias("start_minute"), F.max("minute").alias("end_minute"),
+                 F.count(F.lit(1)).alias("minutes"), F.sum(scale_with_default("precip")).alias("rain"))
+            .drop("_spell"))
+
+
 def weather_minute_conflicts(observations: DataFrame) -> DataFrame:
     position = F.struct("source_file", "line_no")
     return (observations.groupBy(F.date_trunc("minute", "observed_at").alias("minute"))

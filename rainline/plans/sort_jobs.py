@@ -52,8 +52,11 @@ def table_checksum(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_sorted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys out of order in ``sorted_runs``; the checksum of its rows is written beside as ``checksum``."""
     configure(spark)
-    return sorting.validate_sorted(read_table(spark, tables_dir, "sorted_runs"))
+    rows = read_table(spark, tables_dir, "sorted_runs")
+    sorting.table_checksum(rows).write.parquet(f"{scratch_dir(spark, 'validate_sorted')}/checksum")
+    return sorting.validate_sorted(rows)
 
 
 def sorted_runs_checksum(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from rainline.functions.amounts import scale_with_default as scale
 from rainline.functions.time import floor_minute_ntz, instant_to_wall_clock, minute_ms, minute_text
-from rainline.operators import enrich, normalize, trip_stats
+from rainline.operators import enrich, normalize, places, trip_stats
+from rainline.operators.joins import checked_broadcast
 from rainline.operators.ordering import order_by_minute as number_in_minute_order
 from rainline.plans import inputs
+from rainline.sources.tables import read_table
 from rainline.sources.trips import TRIP_COLUMNS, TRIP_FIELDS, TRIP_TABLE_COLUMNS, parse_trip_lines
 from rainline.sources.weather import parse_weather_lines
 
@@ -178,6 +180,23 @@ def weather_feed_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trip_stats.weather_feed_coverage(inputs.observations(spark, tables_dir))
 
 
+def weather_rain_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each feed measured rain without a break, and how much."""
+    return trip_stats.weather_rain_spells(inputs.observations(spark, tables_dir))
+
+
+def enrich_by_place(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every trip with the rain at the station nearest to its pickup."""
+    stations = places.station_minutes(inputs.observations(spark, tables_dir), read_table(spark, tables_dir, "weather_feeds"))
+    _, fits = checked_broadcast(stations)
+    return places.enrich_by_place(inputs.taxi_trips(spark, tables_dir), stations, fits)
+
+
+def trip_rain_exposure_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where in the city trips start in the rain."""
+    return places.rain_exposure_by_zone(enrich_by_place(spark, tables_dir))
+
+
 def weather_minute_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trip_stats.weather_minute_conflicts(inputs.observations(spark, tables_dir))
 
