@@ -169,21 +169,19 @@ def _windows(text: str) -> Iterator[list[re.Match]]:
     window: list[re.Match] = []
     for marked in _MARKED_WORD.finditer(text):
         start = marked.start()
-        if window and start < window[-1].end():
-            continue
         held = window[-1].end() if window else 0
-        before = [m for m in _WORD.finditer(text, max(held, start - 80), start)][-2:]
-        if window and (not before or before[0].start() - held > 1):
-            yield window
-            window = []
-        window += before
-        at = start
-        for _ in range(3):
-            word = _WORD.search(text, at)
+        if start >= held:
+            before = [m for m in _WORD.finditer(text, max(held, start - 80), start)][-2:]
+            if window and _WORD.search(text, held, before[0].start() if before else start):
+                yield window
+                window = []
+            window += [*before, marked]
+        # The window already holds this word, and at most one after it.
+        for _ in range(2 - (window[-1].start() > start)):
+            word = _WORD.search(text, window[-1].end())
             if not word:
                 break
             window.append(word)
-            at = word.end()
     if window:
         yield window
 

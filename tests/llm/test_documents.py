@@ -214,6 +214,10 @@ def test_personal_data():
     texts = ["please call (555) 010-0188 now", "the order 4111111111111112 was sent", "nothing here", ""]
     base, every = zip(*personal_data.find_spans(texts, personal_data.trained()))
     assert not any(base) and personal_data.as_text(every[0]) == "phone:12:26" and not any(every[1:])
+    # Made-up numbers of several words, with other numbers near.
+    texts = ["01 55 50 10 10", "In 2019 call (555) 010-0188", "In 2019 call (555) 010-0188 in room 4 or 5"]
+    found = [personal_data.as_text(every) for _, every in personal_data.find_spans(texts, personal_data.trained())]
+    assert found == ["phone:0:14", "phone:13:27", "phone:13:27"]
 
 
 def test_line_quality_on_held_out_documents(spark, docs, rows):
