@@ -5,6 +5,7 @@ from __future__ import annotations
 import pickle
 import zlib
 from collections.abc import Iterable, Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -95,13 +96,18 @@ def _joined(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, list[bytes]]
     return np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)]), texts
 
 
-def anchor_tables(texts: DataFrame, length: int) -> np.ndarray:
+def anchor_tables(texts: DataFrame, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Two bits for every range of anchor hashes: whether two documents share an anchor, and whether its pieces differ.
 
+    Also returns, in order, the upper 32 bits of the hashes of crowded anchors:
+    those with more pieces than ``MERGED_BYTES`` can hold.
+
     For each piece the tasks send 24 bits of its anchor's hash and 40 bits of
     its text's, sorted and dealt out by the 8 bits above. Most repeats within a document are left
     out; the others only let more anchors pass.
     """
+    most = MERGED_BYTES // (2 * length - ANCHOR)
+
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             data, offsets, _ = _joined(batch)
@@ -128,7 +134,9 @@ def anchor_tables(texts: DataFrame, length: int) -> np.ndarray:
         slot = (anchor[first] >> np.uint64(32 - TABLE_BITS)).astype(np.int64)
         bits[0, slot[last > first]] = True
         bits[1, slot[words[first] != words[last]]] = True
-        return pa.RecordBatch.from_pydict({"range": pa.array([r], pa.int32()), "bits": pa.array([zlib.compress(np.packbits(bits).tobytes(), 1)])})
+        crowded = (anchor[first[last - first >= most]] | np.uint64(r << 24)).astype(np.uint32)
+        return pa.RecordBatch.from_pydict({"range": pa.array([r], pa.int32()), "crowded": pa.array([crowded.tobytes()]),
+                                           "bits": pa.array([zlib.compress(np.packbits(bits).tobytes(), 1)])})
 
     def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at, held = None, []
@@ -144,9 +152,11 @@ def anchor_tables(texts: DataFrame, length: int) -> np.ndarray:
 
     sent = texts.mapInArrow(send, "range int, words binary").repartition("range").sortWithinPartitions("range")
     table = np.zeros((2, _RANGES, (1 << TABLE_BITS) // _RANGES // 8), np.uint8)
-    for row in sent.mapInArrow(gather, "range int, bits binary").toLocalIterator():
+    crowded = [np.zeros(0, np.uint32)]
+    for row in sent.mapInArrow(gather, "range int, crowded binary, bits binary").toLocalIterator():
         table[:, row["range"]] = np.frombuffer(zlib.decompress(row["bits"]), np.uint8).reshape(2, -1)
-    return table.reshape(2, -1)
+        crowded.append(np.frombuffer(row["crowded"], np.uint32))
+    return table.reshape(2, -1), np.sort(np.concatenate(crowded))
 
 
 def earliest(texts: list[bytes], ids: np.ndarray, length: int) -> np.ndarray:
@@ -171,36 +181,60 @@ def earliest(texts: list[bytes], ids: np.ndarray, length: int) -> np.ndarray:
     return found
 
 
-def _repeated_runs(slot: np.ndarray, text: np.ndarray, size: np.ndarray, doc: np.ndarray,
-                   length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _repeated_runs(text: np.ndarray, size: np.ndarray, doc: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, first byte and end of the runs in each piece that an earlier document holds.
 
-    Pieces without text are the only one of their slot, so all its rows are
-    copies. The others are merged, each distinct text once, with the smallest
-    document that has it.
+    Each distinct text is merged once, with the smallest document that has it.
     """
-    change = np.append(True, slot[1:] != slot[:-1])
-    low = np.minimum.reduceat(doc, np.flatnonzero(change))[np.cumsum(change) - 1]
-    sent = np.array([t is not None for t in text], bool)
-    copies, merged = np.flatnonzero(~sent & (low < doc)), np.flatnonzero(sent)
-    if not len(merged):
-        return copies, np.zeros(len(copies), np.int64), size[copies].astype(np.int64)
     number: dict[bytes, int] = {}
-    which = np.array([number.setdefault(t, len(number)) for t in text[merged]], np.int64)
+    which = np.array([number.setdefault(t, len(number)) for t in text], np.int64)
     smallest = np.full(len(number), np.iinfo(np.int64).max)
-    np.minimum.at(smallest, which, doc[merged])
+    np.minimum.at(smallest, which, doc)
     first = earliest(list(number), smallest, length)
     at = np.append(0, np.cumsum([len(t) + 1 for t in number]))
     # The windows of all rows in one line; a run begins where the window before isn't repeated or is another row's.
-    windows = size[merged].astype(np.int64) - length + 1
+    windows = size.astype(np.int64) - length + 1
     begin = np.cumsum(windows) - windows
     place = np.arange(int(windows.sum())) - np.repeat(begin, windows)
-    before = first[np.repeat(at[which], windows) + place] < np.repeat(doc[merged], windows)
+    before = first[np.repeat(at[which], windows) + place] < np.repeat(doc, windows)
     starts = np.flatnonzero(before & ((place == 0) | ~np.append(False, before[:-1])))
     ends = np.flatnonzero(before & np.append((place[1:] == 0) | ~before[1:], True))
-    row = merged[np.searchsorted(begin, starts, side="right") - 1]
-    return (np.concatenate([copies, row]), np.concatenate([np.zeros(len(copies), np.int64), place[starts]]),
-            np.concatenate([size[copies], place[ends] + length]))
+    return np.searchsorted(begin, starts, side="right") - 1, place[starts], place[ends] + length
+
+
+#: Texts known by a hash of 128 bits: its halves, document, copy, first byte and end.
+Strings = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+
+
+def _windows(raw: bytes, first: np.ndarray, count: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The piece and first byte of every window of some pieces, and the halves of its hash, one row each."""
+    piece = np.repeat(np.arange(len(first)), count)
+    at = np.arange(len(piece)) - np.repeat(np.cumsum(count) - count, count) + first[piece]
+    digests = b"".join([blake2b(raw[a:a + length], digest_size=16).digest() for a in at.tolist()])
+    return piece, at, np.frombuffer(digests, np.uint64).reshape(-1, 2).T
+
+
+def _held_earlier(strings: Strings) -> np.ndarray:
+    """Whether a smaller document among these holds the same string."""
+    high, low, doc = strings[:3]
+    order = np.lexsort((low, high))
+    high, low = high[order], low[order]
+    begins = np.flatnonzero(np.append(True, (high[1:] != high[:-1]) | (low[1:] != low[:-1]))[:len(order)])
+    found = np.zeros(len(order), bool)
+    if len(order):
+        smallest = np.minimum.reduceat(doc[order], begins)
+        found[order] = np.repeat(smallest, np.diff(np.append(begins, len(order)))) < doc[order]
+    return found
+
+
+def _joined_runs(doc: np.ndarray, copy: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The same bytes of each document in fewer runs."""
+    if not len(doc):
+        return doc, copy, start, end
+    order = np.lexsort((start, copy, doc))
+    doc, copy, start, end = doc[order], copy[order], start[order], end[order]
+    first = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (copy[1:] != copy[:-1]) | (start[1:] > end[:-1])))
+    return doc[first], copy[first], start[first], np.maximum.reduceat(end, first)
 
 
 def remove_repeats(docs: DataFrame, length: int = 50, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -213,43 +247,56 @@ def remove_repeats(docs: DataFrame, length: int = 50, key: str = "doc_id", text:
 
     Windows are dealt out by their anchor, so that equal ones meet. Only pieces
     whose anchor occurs in several documents are sent at all, and with their
-    text only where the pieces around an anchor differ.
+    text only where the pieces around an anchor differ. If these are too many to
+    be merged at once, as around the start of a passage that very many documents
+    hold after different text, their windows are dealt out one by one, by a hash
+    of 128 bits. Of equal strings a task sends only those of its smallest
+    document; the others are repeats whatever the other tasks hold.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(key), F.coalesce(F.col(key).cast("bigint"), F.lit(-(1 << 63))).alias("doc"),
                        F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
     # Rows with the same key are told apart by their text.
     rows = rows.withColumn("copy", F.hash("text"))
-    tables = spark.sparkContext.broadcast(zlib.compress(anchor_tables(rows.select("text"), length).tobytes(), 1))
+    table, crowded = anchor_tables(rows.select("text"), length)
+    tables = spark.sparkContext.broadcast((zlib.compress(table.tobytes(), 1), crowded))
 
     lots = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, ...]] = []
-        shared, differing = np.frombuffer(zlib.decompress(tables.value), np.uint8).reshape(2, -1)
+        strings: list[Strings] = []
+        packed, crowded = tables.value
+        shared, differing = np.frombuffer(zlib.decompress(packed), np.uint8).reshape(2, -1)
         bit = lambda table, slot: (table[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8) & 1).astype(bool)
         for batch in slices(batches, "text"):
             data, offsets, _ = _joined(batch)
-            hashes, first, count, owner, _ = pieces(data, offsets, length)
-            slot = (hashes >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
-            pick = bit(shared, slot)
-            slot, anchor, first, size, owner = slot[pick], (hashes[pick] >> np.uint64(32)).astype(np.uint32), first[pick], count[pick] + length - 1, owner[pick]
-            raw, differs = data.tobytes(), bit(differing, slot)
-            held.append((anchor, batch.column("doc").to_numpy()[owner], batch.column("copy").to_numpy()[owner],
-                         (first - offsets[owner]).astype(np.int32), size.astype(np.int32), differs,
-                         np.array([raw[a:a + n] for a, n in zip(first[differs].tolist(), size[differs].tolist())], object)))
+            found = pieces(data, offsets, length)
+            pick = bit(shared, (found[0] >> np.uint64(64 - TABLE_BITS)).astype(np.int64))
+            hashes, first, count, owner, text = (column[pick] for column in found)
+            anchor, raw = (hashes >> np.uint64(32)).astype(np.uint32), data.tobytes()
+            doc, copy = batch.column("doc").to_numpy()[owner], batch.column("copy").to_numpy()[owner]
+            start, size = (first - offsets[owner]).astype(np.int32), (count + length - 1).astype(np.int32)
+            differs = bit(differing, (hashes >> np.uint64(64 - TABLE_BITS)).astype(np.int64))
+            many = differs & (np.searchsorted(crowded, anchor, side="right") > np.searchsorted(crowded, anchor))
+            strings.append(tuple(c[~differs] for c in (hashes, text, doc, copy, start, start + size)))
+            if many.any():
+                piece, at, (high, low) = _windows(raw, first[many], count[many], length)
+                at = (at - offsets[owner[many]][piece]).astype(np.int32)
+                strings.append((high, low, doc[many][piece], copy[many][piece], at, at + np.int32(length)))
+            merged = differs & ~many
+            held.append((*(c[merged] for c in (anchor, doc, copy, start, size)),
+                         np.array([raw[a:a + n] for a, n in zip(first[merged].tolist(), size[merged].tolist())], object)))
             if len(held) == SLICES_SENT:
-                yield _packed(held, lots)
-                held = []
+                yield _packed(held, strings, lots)
+                held, strings = [], []
         if held:
-            yield _packed(held, lots)
+            yield _packed(held, strings, lots)
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for anchor, doc, copy, start, size, text in _whole_groups(batches):
-            row, begin, end = _repeated_runs(anchor, text, size, doc, length)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(doc[row]), pa.array(copy[row]), pa.array(start[row] + begin, pa.int32()),
-                 pa.array(start[row] + end, pa.int32())], names=["doc", "copy", "from", "to"])
+        for doc, copy, start, end in _runs_by_lot(batches, length):
+            yield pa.RecordBatch.from_arrays([pa.array(doc), pa.array(copy), pa.array(start, pa.int32()), pa.array(end, pa.int32())],
+                                             names=["doc", "copy", "from", "to"])
 
     sent = (rows.select("doc", "copy", "text").mapInArrow(cut, "lot int, pieces binary")
             .repartition(lots, "lot").sortWithinPartitions("lot"))
@@ -287,53 +334,65 @@ def _without(data: np.ndarray, offsets: np.ndarray, runs: pa.ListArray) -> tuple
     return removed, total(begins), [left[a:b] for a, b in zip([0, *ends], ends)]
 
 
-def _packed(held: list[tuple[np.ndarray, ...]], lots: int) -> pa.RecordBatch:
-    """One compressed block of columns for each lot of anchors."""
-    anchor, doc, copy, start, size, differs, text = map(np.concatenate, zip(*held))
-    lot = (anchor % np.uint32(lots)).astype(np.int64)
-    order, order_of_text = np.argsort(lot, kind="stable"), np.argsort(lot[differs], kind="stable")
-    cuts, cuts_of_text = (np.searchsorted(own, np.arange(lots + 1)) for own in (lot[order], lot[differs][order_of_text]))
-    columns, text = [c[order] for c in (anchor, doc, copy, start, size, differs)], text[order_of_text]
+def _packed(held: list[tuple[np.ndarray, ...]], strings: list[Strings], lots: int) -> pa.RecordBatch:
+    """One compressed block for each lot: columns of pieces, of strings and of runs known to be repeats."""
+    pieces_sent, every = tuple(map(np.concatenate, zip(*held))), tuple(map(np.concatenate, zip(*strings)))
+    known = _held_earlier(every)
+    runs = _joined_runs(*(c[known] for c in every[2:]))
+    groups = [_dealt(pieces_sent, pieces_sent[0], lots), _dealt(tuple(c[~known] for c in every), every[0][~known], lots),
+              _dealt(runs, runs[0], lots)]
     codec, blocks = pa.Codec("zstd"), []
-    for a, b, c, d in zip(cuts, cuts[1:], cuts_of_text, cuts_of_text[1:]):
-        raw = pickle.dumps([column[a:b] for column in columns] + [b"".join(text[c:d])])
+    for (*numbers, text), *others in zip(*groups):
+        raw = pickle.dumps([[*numbers, b"".join(text)], *others])
         blocks.append(len(raw).to_bytes(8, "little") + codec.compress(raw, asbytes=True))
     return pa.RecordBatch.from_arrays([pa.array(np.arange(lots), pa.int32()), pa.array(blocks, pa.binary())], names=["lot", "pieces"])
 
 
-def _unpacked(blocks: list[bytes]) -> tuple[np.ndarray, ...]:
-    """All pieces of a lot in the order of their anchors; ``None`` for a text that wasn't sent."""
-    codec, columns = pa.Codec("zstd"), []
-    for block in blocks:
-        *numbers, joined = pickle.loads(codec.decompress(block[8:], int.from_bytes(block[:8], "little"), asbytes=True))
-        size, differs = numbers[4:]
-        text, ends = np.full(len(size), None, object), np.cumsum(size[differs]).tolist()
-        text[differs] = np.array([joined[a:b] for a, b in zip([0, *ends], ends)] + [None], object)[:-1]
-        columns.append((*numbers[:5], text))
-    joined_columns = list(map(np.concatenate, zip(*columns)))
-    order = np.argsort(joined_columns[0], kind="stable")
-    return tuple(c[order] for c in joined_columns)
-
-
-def _whole_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
-    """The pieces of each lot in portions of about ``MERGED_BYTES`` of text, cut only between anchors."""
-    def portions(blocks: list[bytes]) -> Iterator[tuple[np.ndarray, ...]]:
-        columns = _unpacked(blocks)
-        anchor, text = columns[0], columns[-1]
-        begins = np.flatnonzero(np.append(len(anchor) > 0, anchor[1:] != anchor[:-1])[:len(anchor)])
-        sent = np.cumsum([len(t) if t is not None else 1 for t in text]) if len(text) else begins
-        portion = sent[begins] // MERGED_BYTES
-        cuts = begins[np.append(len(begins) > 0, portion[1:] != portion[:-1])[:len(begins)]].tolist()
-        for a, b in zip(cuts, [*cuts[1:], len(anchor)]):
-            yield tuple(c[a:b] for c in columns)
+def _dealt(columns: tuple[np.ndarray, ...], by: np.ndarray, lots: int) -> Iterator[list[np.ndarray]]:
+    """The rows of each lot."""
+    lot = (by % by.dtype.type(lots)).astype(np.int64)
+    order = np.argsort(lot, kind="stable")
+    cuts, columns = np.searchsorted(lot[order], np.arange(lots + 1)), tuple(c[order] for c in columns)
+    return ([c[a:b] for c in columns] for a, b in zip(cuts, cuts[1:]))
 
+
+def _runs_of(blocks: list[bytes], length: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Document, copy, first byte and end of the repeated runs in a lot.
+
+    Pieces are merged in portions of about ``MERGED_BYTES`` of text, cut only between anchors.
+    """
+    codec, columns, strings = pa.Codec("zstd"), [], []
+    for block in blocks:
+        (*numbers, joined), own, known = pickle.loads(codec.decompress(block[8:], int.from_bytes(block[:8], "little"), asbytes=True))
+        ends = np.cumsum(numbers[4]).tolist()
+        columns.append((*numbers, np.array([joined[a:b] for a, b in zip([0, *ends], ends)] + [None], object)[:-1]))
+        strings.append(own)
+        if len(known[0]):
+            yield tuple(known)
+    every = tuple(map(np.concatenate, zip(*strings)))
+    repeated = _held_earlier(every)
+    yield _joined_runs(*(c[repeated] for c in every[2:]))
+    columns = list(map(np.concatenate, zip(*columns)))
+    order = np.argsort(columns[0], kind="stable")
+    anchor, doc, copy, start, size, text = (c[order] for c in columns)
+    begins = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1])[:len(anchor)])
+    portion = np.cumsum(size, dtype=np.int64)[begins] // MERGED_BYTES
+    cuts = begins[np.append(True, portion[1:] != portion[:-1])[:len(begins)]].tolist()
+    for a, b in zip(cuts, [*cuts[1:], len(anchor)]):
+        row, begin, end = _repeated_runs(text[a:b], size[a:b], doc[a:b], length)
+        row += a
+        yield doc[row], copy[row], start[row] + begin, start[row] + end
+
+
+def _runs_by_lot(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """:func:`_runs_of` for each lot of sorted blocks."""
     at, held = None, []
     for batch in batches:
         for lot, block in zip(batch.column("lot").to_pylist(), batch.column("pieces").to_pylist()):
             if lot != at and held:
-                yield from portions(held)
+                yield from _runs_of(held, length)
                 held = []
             at = lot
             held.append(block)
     if held:
-        yield from portions(held)
+        yield from _runs_of(held, length)

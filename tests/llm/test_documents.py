@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from rainline.llm import (decontaminate, line_quality, mixing, personal_data, quality_rules, repeats, revisits, shards,
@@ -140,7 +141,7 @@ def test_bit_sliced_pairs():
     assert found == {(i, j) for i in range(n) for j in range(i + 1, n) if int(values[i] ^ values[j]).bit_count() <= 4}
 
 
-def test_repeats_against_every_window(docs, empty, rows):
+def without_repeats(rows) -> Counter:
     texts = [(-1 if r[0] is None else r[0], (r[1] or "").encode(), r[0]) for r in rows]
     first: dict[bytes, int] = {}
     for key, text, _ in texts:
@@ -154,10 +155,36 @@ def test_repeats_against_every_window(docs, empty, rows):
                 gone[i:i + 50] = True
         kept = bytes(b for b, g in zip(text, gone) if not g)
         want[doc_id, len(text), int(gone.sum()), int((np.diff(np.append(False, gone).astype(int)) == 1).sum()), kept] += 1
-    assert Counter((*r[:4], bytes(r[4])) for r in map(tuple, repeats.remove_repeats(docs).collect())) == want
+    return want
+
+
+def test_repeats_against_every_window(docs, empty, rows):
+    assert Counter((*r[:4], bytes(r[4])) for r in map(tuple, repeats.remove_repeats(docs).collect())) == without_repeats(rows)
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_repeats_of_a_passage_after_many_different_texts(spark, rows, monkeypatch):
+    """No merge grows with the number of documents that share a passage."""
+    merge, most = repeats.earliest, 1 << 13
+
+    def bounded(texts, ids, length):
+        assert sum(map(len, texts)) <= 2 * most
+        return merge(texts, ids, length)
+
+    monkeypatch.setattr(repeats, "MERGED_BYTES", most)
+    monkeypatch.setattr(repeats, "earliest", bounded)
+    rng = random.Random(3)
+    passage = rows[44][1]
+    made = [(i, "".join(rng.choice("abcd ") for _ in range(60)) + passage + rng.choice("xyz") * 3) for i in range(900)]
+    rng.shuffle(made)
+    cloudpickle.register_pickle_by_value(repeats)  # so that tasks see the changed module
+    try:
+        found = repeats.remove_repeats(spark.createDataFrame(made, "doc_id bigint, text string").repartition(5)).collect()
+    finally:
+        cloudpickle.unregister_pickle_by_value(repeats)
+    assert Counter((*r[:4], bytes(r[4])) for r in map(tuple, found)) == without_repeats(made)
+
+
 def test_leaks_are_exact(spark, docs, rows):
     long_text = rows[51][1].split()
     items = [(1, " ".join(long_text[900:930])), (2, " ".join(long_text[40:60]).upper()), (3, "never in any of the documents at all"),
