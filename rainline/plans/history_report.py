@@ -1,5 +1,5 @@
 """The job-history report: per job, a reduce report and a per-second phase
-timeline, written as one ordered file per job."""
+timeline, written as ordered files per job."""
 
 from __future__ import annotations
 
@@ -11,8 +11,8 @@ from rainline.session import scratch_dir
 
 
 def write_per_job(df: DataFrame, path: str, order: list[str]) -> None:
-    """One folder per job holding one file in ``order``."""
-    (df.repartition("job_id").sortWithinPartitions("job_id", *order)
+    """One folder per job, whose files in order of their names hold its rows in ``order``; a large job gets several."""
+    (df.repartitionByRange("job_id", *order).sortWithinPartitions("job_id", *order)
      .write.mode("errorifexists").partitionBy("job_id").parquet(path))
 
 

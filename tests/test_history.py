@@ -4,6 +4,8 @@ import pytest
 
 from rainline.operators import history as h
 from rainline.plans import history_reports as hr
+from rainline.plans.history_report import write_per_job
+from rainline.session import scratch_dir
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -104,3 +106,18 @@ MORE = [
 @pytest.mark.parametrize("query,sql", MORE, ids=[q.__name__ for q, _ in MORE])
 def test_job_reports_match_reference_sql(spark, sf001, query, sql):
     assert_same(query(spark, sf001), duck(sf001), sql)
+
+
+def test_a_large_job_is_written_as_several_files_in_order(spark):
+    path = scratch_dir(spark, "test-report")
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        write_per_job(spark.range(5000).selectExpr("if(id < 10, 'small', 'large') job_id", "id time"), path, ["time"])
+    finally:
+        spark.conf.set(coalesce, before)
+    rows = spark.read.parquet(path).selectExpr("job_id", "time", "_metadata.file_name file", "_metadata.row_index row").collect()
+    large = sorted((r for r in rows if r.job_id == "large"), key=lambda r: (r.file, r.row))
+    assert [r.time for r in large] == list(range(10, 5000)) and len({r.file for r in large}) > 1
+    assert sorted(r.time for r in rows if r.job_id == "small") == list(range(10))
