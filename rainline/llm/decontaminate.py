@@ -25,6 +25,8 @@ SHINGLE_WORDS = 5
 MINIMA = 28
 #: Items sent to the tasks at once; a larger benchmark takes more passes over the documents.
 ITEMS_PER_PASS = 20_000
+#: Text bytes of these items, unless a single one is longer: their shingles take many times as much memory.
+ITEM_BYTES_PER_PASS = 4 << 20
 _FILTER_BITS = 22
 _FACTORS = np.random.default_rng(7).integers(1, 1 << 62, MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -118,11 +120,14 @@ def leaks_in(index: ItemIndex, texts: pa.Array, containment: float) -> list[tupl
 def _indexes(items: DataFrame, key: str, text: str) -> Iterator[ItemIndex]:
     """One index for each bounded block of items, whatever the size of the benchmark."""
     block: list[tuple[object, str]] = []
+    held = 0
     for row in items.select(key, text).distinct().toLocalIterator():
-        block.append((row[0], row[1]))
-        if len(block) == ITEMS_PER_PASS:
+        size = len((row[1] or "").encode())
+        if block and (len(block) == ITEMS_PER_PASS or held + size > ITEM_BYTES_PER_PASS):
             yield ItemIndex(block)
-            block = []
+            block, held = [], 0
+        block.append((row[0], row[1]))
+        held += size
     if block:
         yield ItemIndex(block)
 
@@ -135,8 +140,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, containment: float = 0.8, key:
     ``n_shared``. Words are compared without case and ASCII punctuation.
     Items of fewer than five words have no shingle and match nothing; neither
     do NULL and empty texts. Repeated documents are reported as often as they
-    occur. Documents are read once for every ``ITEMS_PER_PASS`` items, without
-    a shuffle.
+    occur. Documents are read once for every ``ITEMS_PER_PASS`` items or
+    ``ITEM_BYTES_PER_PASS`` bytes of them, without a shuffle.
     """
     spark = docs.sparkSession
     schema = (StructType([docs.schema[key], items.schema[item_key]])

@@ -204,6 +204,17 @@ def test_leaks_are_exact(spark, docs, rows):
         any(split(t) and len(split(t) & split(r[1])) >= 0.8 * len(split(t)) for _, t in items) for r in rows)
 
 
+def test_long_items_are_sent_in_bounded_blocks(spark, docs, rows, monkeypatch):
+    words = rows[51][1].split()
+    table = spark.createDataFrame([(i, " ".join(words[500 * i:500 * i + 500])) for i in range(8)], "item_id bigint, text string")
+    want = Counter(map(tuple, decontaminate.find_leaks(docs, table).collect()))
+    text = {r["item_id"]: r["text"] for r in table.collect()}
+    monkeypatch.setattr(decontaminate, "ITEM_BYTES_PER_PASS", 10_000, raising=False)
+    sizes = [sum(len(text[key].encode()) for key, _ in index.items) for index in decontaminate._indexes(table, "item_id", "text")]
+    assert len(sizes) > 1 and max(sizes) <= 10_000
+    assert Counter(map(tuple, decontaminate.find_leaks(docs, table).collect())) == want and len(want) == 8
+
+
 def test_token_files_round_trip(spark, docs, rows):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
