@@ -31,12 +31,13 @@ def generate_records(spark: SparkSession, rows: int, partitions: int, seed: int
     return ids.select("row_id", key.alias("key"), value.cast("binary").alias("value"))
 
 
-def total_order_sort(records: DataFrame, partitions: int, key: str = "key") -> DataFrame:
-    """Range-partition on sampled key boundaries into ``partitions`` parts and
+def total_order_sort(records: DataFrame, partitions: int, key: str = "key", row_id: str = "row_id") -> DataFrame:
+    """Range-partition on sampled boundaries into ``partitions`` parts and
     sort each part, so the parts in order are globally sorted. Adds ``part``
     and ``part_row`` (0-based row within the part); writing the result gives
-    one file per part."""
-    ordered = records.repartitionByRange(partitions, F.col(key)).sortWithinPartitions(key)
+    one file per part. Boundaries are of key and ``row_id``, so that the copies
+    of a frequent key are spread over several parts."""
+    ordered = records.repartitionByRange(partitions, key, row_id).sortWithinPartitions(key)
     part = F.spark_partition_id()
     return ordered.select("*", part.alias("part"),
                           (F.monotonically_increasing_id()

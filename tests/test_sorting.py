@@ -2,6 +2,7 @@
 
 import os
 import zlib
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -76,6 +77,14 @@ def test_unsigned_bytes_and_empty_parts(spark):
     assert keys == sorted(bytes(r[1]) for r in rows)
 
 
+def test_copies_of_one_key_are_spread_over_parts(spark):
+    df = spark.range(4000).selectExpr("id row_id", "cast(if(id % 4 = 0, concat('k', id), 'same') as binary) key", "binary('v') value")
+    out = sorted(sorting.total_order_sort(df, 8).collect(), key=lambda r: (r.part, r.part_row))
+    keys = [bytes(r.key) for r in out]
+    assert keys == sorted(keys) and sorted(r.row_id for r in out) == list(range(4000))
+    assert max(Counter(r.part for r in out).values()) < 1000
+
+
 def test_generated_records_do_not_depend_on_partitions(spark):
     a = {r.row_id: (bytes(r.key), bytes(r.value)) for r in sorting.generate_records(spark, 500, 3, 7).collect()}
     b = {r.row_id: (bytes(r.key), bytes(r.value)) for r in sorting.generate_records(spark, 500, 11, 7).collect()}
