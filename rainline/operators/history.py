@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainline.functions.text import INTEGER_RE, col
+from rainline.operators.running import running_sums
 
 #: ``NAME="value"`` pairs, each followed by any blanks.
 PAIR_RE = r'([^=]+)="([^"]*)" *'
@@ -171,8 +172,8 @@ def phase_timeline(tasks: DataFrame) -> DataFrame:
     Every interval contributes +1 at its (clamped) start and -1 at its
     (clamped) end; seconds of the span without a boundary come from a spine of
     the span's seconds; a running sum per job gives the counts, zeros included.
-    Marks are combined by job and second in each task first, so a job's window
-    gets one row a second however many tasks the job ran.
+    Marks are combined by job and second in each task first, and the seconds are
+    added up hour by hour, so neither many tasks nor a long job fill one task.
     """
     span = (job_span(tasks).filter(F.col("start_s").isNotNull() & F.col("end_s").isNotNull()
                                    & (F.col("end_s") > F.col("start_s")))
@@ -197,8 +198,8 @@ def phase_timeline(tasks: DataFrame) -> DataFrame:
     hours = span.select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), last, F.lit(3600).cast("bigint"))).alias("_hour"))
     spine = hours.select("job_id", F.explode(F.sequence(hour, F.least(hour + 3599, last))).alias("time"), *zero)
     per_second = marks.unionByName(spine).groupBy("job_id", "time").agg(*[F.sum(n).alias(n) for n in names])
-    running = Window.partitionBy("job_id").orderBy("time").rowsBetween(Window.unboundedPreceding, 0)
-    return per_second.select("job_id", "time", *[F.sum(n).over(running).cast("bigint").alias(n) for n in names])
+    return (running_sums(per_second, ["job_id"], "time", names, block=3600)
+            .select("job_id", "time", *[F.col(n).cast("bigint").alias(n) for n in names]))
 
 
 def job_phase_seconds(tasks: DataFrame) -> DataFrame:

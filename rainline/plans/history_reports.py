@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rainline.operators import history as h
+from rainline.operators import hosts, lanes
 from rainline.session import configure
 from rainline.sources.tables import read_table
 
@@ -55,6 +56,16 @@ def job_peak_concurrency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return h.job_peak_concurrency(h.phase_timeline(tasks(spark, tables_dir)))
 
 
+def host_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which machines fail more often or run slower than others on the same jobs."""
+    return hosts.host_health(events(spark, tables_dir))
+
+
+def task_lanes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A lane for every task, to draw each job as a chart of task slots."""
+    return lanes.task_lanes(tasks(spark, tables_dir))
+
+
 def reduce_output_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
     return h.reduce_output_spread(h.reduce_output_bytes(events(spark, tables_dir)))
 
@@ -205,3 +216,28 @@ REDUCE_OUTPUT_SPREAD_SQL = REDUCE_OUTPUT_BYTES_SQL.replace(
     " sum(CAST(v AS HUGEINT)) AS total_bytes,"
     " CASE WHEN avg(CAST(v AS BIGINT)) <> 0 THEN max(CAST(v AS BIGINT)) / avg(CAST(v AS BIGINT)) END AS spread"
     " FROM picked") + " GROUP BY job_id"
+
+def _last_pair(name: str) -> str:
+    """The last ``NAME="value"`` pair of a line, in DuckDB's SQL."""
+    return f"""CASE WHEN line LIKE '% {name}="%' THEN regexp_extract(line, '.* {name}="([^"]*)"', 1) END"""
+
+
+HOST_HEALTH_SQL = f"""
+WITH e AS (
+  SELECT job_id, line_no, split_part(line, ' ', 1) AS event, {_last_pair("TASK_ATTEMPT_ID")} AS attempt,
+         {_last_pair("HOSTNAME")} AS host, {_last_pair("TASK_STATUS")} AS status,
+         {_last_pair("START_TIME")} AS s, {_last_pair("FINISH_TIME")} AS f
+  FROM history_lines WHERE line LIKE 'MapAttempt %' OR line LIKE 'ReduceAttempt %'),
+t AS (
+  SELECT job_id, event, attempt, arg_max(host, line_no) AS host, arg_max(status, line_no) AS status,
+         try_cast(arg_max(f, line_no) AS BIGINT) - try_cast(arg_max(s, line_no) AS BIGINT) AS duration
+  FROM e WHERE attempt IS NOT NULL GROUP BY ALL),
+d AS (
+  SELECT job_id, event, host, status, CASE WHEN status = 'SUCCESS' AND duration > 0 THEN duration END AS duration
+  FROM t WHERE host IS NOT NULL),
+m AS (
+  SELECT *, duration / median(duration) OVER (PARTITION BY job_id, event) AS slowness FROM d)
+SELECT host, count(*) AS attempts, count(*) FILTER (WHERE status = 'FAILED') AS failed, count(duration) AS timed,
+       avg(slowness) AS slowness
+FROM m GROUP BY host
+"""

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from rainline.functions.amounts import scale_with_default as scale
 from rainline.functions.time import floor_minute_ntz, instant_to_wall_clock, minute_ms, minute_text
-from rainline.operators import enrich, normalize, places, trip_stats
+from rainline.operators import enrich, normalize, places, rainfall, routes, shifts, storms, trip_stats
 from rainline.operators.joins import checked_broadcast
 from rainline.operators.ordering import order_by_minute as number_in_minute_order
 from rainline.plans import inputs
+from rainline.session import scratch_dir
 from rainline.sources.tables import read_table
 from rainline.sources.trips import TRIP_COLUMNS, TRIP_FIELDS, TRIP_TABLE_COLUMNS, parse_trip_lines
 from rainline.sources.weather import parse_weather_lines
@@ -213,6 +214,28 @@ def approx_hot_medallions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trip_stats.hot_medallions(inputs.taxi_trips(spark, tables_dir))
 
 
+def driver_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each driver worked without a pause of over six hours, and what the shift brought."""
+    return shifts.driver_shifts(inputs.taxi_trips(spark, tables_dir))
+
+
+def heaviest_rain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each station's most rain within any 5, 15 and 60 minutes."""
+    return rainfall.heaviest_rain(inputs.observations(spark, tables_dir), read_table(spark, tables_dir, "weather_feeds"))
+
+
+def weather_storms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings of neighbouring stations joined into storms."""
+    return storms.weather_storms(places.station_minutes(inputs.observations(spark, tables_dir),
+                                                        read_table(spark, tables_dir, "weather_feeds")))
+
+
+def frequent_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store a small summary of each day's routes, and merge them into the routes with most trips."""
+    folder = scratch_dir(spark, "route-summaries")
+    summaries = routes.daily_route_summaries(inputs.taxi_trips(spark, tables_dir))
+    summaries.repartition("pickup_date").write.partitionBy("pickup_date").parquet(folder)
+    return routes.frequent_routes(spark.read.schema(summaries.schema).parquet(folder))
 
 
 # Reference SQL (DuckDB dialect) stating what the queries above return, over
@@ -512,3 +535,43 @@ SELECT source_file, line_no, f[6] AS pickup_text, {_typed_field(6, 'timestamp_nt
        {_typed_field(6, 'timestamp_ntz')} AS pickup_utc
 FROM tl WHERE len(f) >= 6
 """
+
+DRIVER_SHIFTS_SQL = """
+WITH t AS (
+  SELECT DISTINCT ON (source_file, line_no) * FROM taxi_trips
+  WHERE hack_license IS NOT NULL AND pickup_datetime IS NOT NULL),
+g AS (
+  SELECT *, coalesce(pickup_datetime - lag(pickup_datetime) OVER w > INTERVAL 6 HOUR, true) AS begins
+  FROM t WINDOW w AS (PARTITION BY hack_license ORDER BY pickup_datetime)),
+s AS (
+  SELECT *, sum(begins::INT) OVER (PARTITION BY hack_license ORDER BY pickup_datetime) AS shift FROM g)
+SELECT hack_license, min(pickup_datetime) AS first_pickup, max(pickup_datetime) AS last_pickup, count(*) AS trips,
+       count(DISTINCT medallion) AS cabs, sum(trip_distance) AS distance, sum(trip_time_in_secs) AS busy_seconds
+FROM s GROUP BY hack_license, shift
+"""
+
+#: Every route with at least 0.095 % of all trips; summaries may also leave out the rarest of these.
+FREQUENT_ROUTES_SQL = """
+WITH t AS (
+  SELECT DISTINCT ON (source_file, line_no) * FROM taxi_trips
+  WHERE pickup_datetime IS NOT NULL
+    AND pickup_latitude BETWEEN -90 AND 90 AND pickup_longitude BETWEEN -180 AND 180
+    AND NOT (pickup_latitude = 0 AND pickup_longitude = 0)
+    AND dropoff_latitude BETWEEN -90 AND 90 AND dropoff_longitude BETWEEN -180 AND 180
+    AND NOT (dropoff_latitude = 0 AND dropoff_longitude = 0))
+SELECT floor(pickup_latitude * 50)::BIGINT, floor(pickup_longitude * 50)::BIGINT,
+       floor(dropoff_latitude * 50)::BIGINT, floor(dropoff_longitude * 50)::BIGINT, count(*)
+FROM t GROUP BY ALL HAVING count(*) >= 0.00095 * (SELECT count(*) FROM t)
+"""
+
+HEAVIEST_RAIN_SQL = WEATHER_MINUTES_CTE + """,
+sm AS (
+  SELECT station, date_trunc('minute', observed_at) AS minute, arg_max(precip, (o.source_file, line_no)) * 10.0 AS rain
+  FROM obs o JOIN weather_feeds USING (source_file) GROUP BY ALL HAVING arg_max(precip, (o.source_file, line_no)) > 0),
+sums AS (
+  SELECT a.station, w.width, a.minute, sum(b.rain) AS rain
+  FROM sm a CROSS JOIN (VALUES (5), (15), (60)) w(width)
+  JOIN sm b ON b.station = a.station AND b.minute >= a.minute AND b.minute < a.minute + to_minutes(w.width)
+  GROUP BY ALL)
+SELECT station, width, max(rain) AS rain, arg_max(minute, (rain, -epoch(minute))) AS start_minute FROM sums GROUP BY ALL
+"""

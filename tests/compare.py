@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["taxi_trips", "trip_lines", "weather_lines", "history_lines", "sort_records", "sorted_runs"]
+TABLES = ["taxi_trips", "trip_lines", "weather_lines", "weather_feeds", "history_lines", "sort_records", "sorted_runs"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

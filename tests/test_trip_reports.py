@@ -2,6 +2,7 @@
 
 import pytest
 
+from rainline.plans import history_reports as hr
 from rainline.plans import trip_reports as tr
 from tests.compare import assert_same, duck
 
@@ -23,6 +24,10 @@ CASES = [
     (tr.dedupe_trips, tr.DEDUPE_TRIPS_SQL),
     (tr.trip_line_duplicates, tr.TRIP_LINE_DUPLICATES_SQL),
     (tr.split_rejects, tr.SPLIT_REJECTS_SQL),
+    (tr.driver_shifts, tr.DRIVER_SHIFTS_SQL),
+    (tr.frequent_routes, tr.FREQUENT_ROUTES_SQL),
+    (tr.heaviest_rain, tr.HEAVIEST_RAIN_SQL),
+    (hr.host_health, hr.HOST_HEALTH_SQL),
 ]
 
 
