@@ -9,24 +9,23 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs as pafs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from rainline.llm.batches import slices
+from rainline.llm.batches import slices, utf8_bytes
 
 #: Sequences in an Arrow batch.
 BATCH_ROWS = 512
-#: Distinct words whose ids a task remembers.
+#: Distinct words whose ids a Python process remembers.
 CACHED_WORDS = 500_000
-#: Text bytes encoded at once; the tokenizer needs over a hundred bytes for each token meanwhile.
-ENCODED_BYTES = 1 << 20
 
-# White space as the byte-level split pattern sees it: 1C to 1F are no white space there.
-_BLANK, _SOLID = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
-_CHUNK = re.compile(f"{_BLANK}*{_SOLID}+|{_BLANK}+")
+_BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+#: The last characters of a text of blanks beyond ASCII, as UTF-8.
+_WIDE_BLANKS = {c.encode() for c in map(chr, range(128, 1 << 16)) if c.isspace()}
 
 
 class Encoder:
@@ -34,36 +33,75 @@ class Encoder:
 
     The split pattern never joins a word to the white space after it, so the
     ids of a text are the ids of its words, each with the white space before
-    it. New words are encoded together and told apart by their tokens' bytes.
+    it. A Python process keeps its encoder, and the words it knows, for all
+    tasks that get it by the same broadcast.
     """
 
     def __init__(self, tokenizer_json: str, dtype: str):
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.dtype = np.dtype(dtype)
+        self.source, self.dtype = (tokenizer_json, dtype), np.dtype(dtype)
+        self.tokenizer = None
+
+    def __reduce__(self) -> tuple:
+        return Encoder, self.source
+
+    def _load(self) -> None:
+        self.tokenizer = Tokenizer.from_str(self.source[0])
         names = sorted(self.tokenizer.get_vocab().items(), key=lambda item: item[1])
         self.token_bytes = np.zeros(names[-1][1] + 1, np.int64)
         self.token_bytes[[i for _, i in names]] = [len(name) for name, _ in names]
-        self.known: dict[str, bytes] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[bytes, int] = {}
+        self.sizes, self.starts, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, self.dtype)
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as bytes of ``dtype``."""
-        chunks = [_CHUNK.findall(text) for text in texts]
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts (UTF-8, never NULL) one after the other, and how many each text has."""
+        if not self.tokenizer:
+            self._load()
         if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        new = [w for w in set().union(*chunks) if w not in self.known]
-        joined = [w for w in new if w[0].isspace() and not w.isspace()]
-        single = [w for w in new if not w[0].isspace() or w.isspace()]
-        encoded = self.tokenizer.encode_batch_fast(["".join(joined), *single], add_special_tokens=False)
-        ids = np.array(encoded[0].ids, self.dtype)
-        ends = np.searchsorted(np.cumsum(self.token_bytes[ids]), np.cumsum([len(w.encode()) for w in joined])) + 1
-        raw, cuts = ids.tobytes(), [0, *(ends * self.dtype.itemsize).tolist()]
-        self.known.update(zip(joined, (raw[a:b] for a, b in zip(cuts, cuts[1:]))))
-        self.known.update((w, np.array(e.ids, self.dtype).tobytes()) for w, e in zip(single, encoded[1:]))
-        return [b"".join(map(self.known.__getitem__, words)) for words in chunks]
+            self._forget()
+        ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
+        raw = b"".join(texts.to_pylist())
+        data = np.frombuffer(raw, np.uint8)
+        blank = _BLANK[data]
+        begins = np.ones(len(data) + 1, bool)
+        begins[1:-1] = blank[1:] & ~blank[:-1]
+        # White space that begins beyond ASCII goes on: no cut within it.
+        for i in (np.flatnonzero(begins[1:-1] & (data[:-1] >= 128)) + 1).tolist():
+            begins[i] = raw[i - 2:i] not in _WIDE_BLANKS and raw[i - 3:i] not in _WIDE_BLANKS
+        begins[ends] = True
+        cuts = np.flatnonzero(begins) if raw else np.zeros(1, np.int64)
+        words = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(raw)])
+        found = words.dictionary_encode()
+        distinct = found.dictionary.to_pylist()
+        self._learn([w for w in distinct if w not in self.known])
+        word = np.array([self.known[w] for w in distinct], np.int64)[found.indices.to_numpy()]
+        sizes = self.sizes[word]
+        before = np.append(0, np.cumsum(sizes))
+        ids = self.ids[np.arange(before[-1]) + np.repeat(self.starts[word] - before[:-1], sizes)]
+        return ids, np.diff(before[np.searchsorted(cuts, ends)], prepend=0)
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Encode new words, most of them as one text that is told apart by its tokens' bytes."""
+        texts = [w.decode() for w in words]
+        joins = [w[:1] in b"\t\n\x0b\x0c\r " and not t[-1:].isspace() for w, t in zip(words, texts)]
+        joined = [i for i, j in enumerate(joins) if j]
+        single = [i for i, j in enumerate(joins) if not j]
+        encoded = self.tokenizer.encode_batch_fast(["".join(texts[i] for i in joined), *[texts[i] for i in single]],
+                                                   add_special_tokens=False)
+        ids = np.array(encoded[0].ids, np.int64)
+        ends = np.searchsorted(np.cumsum(self.token_bytes[ids]), np.cumsum([len(words[i]) for i in joined])) + 1
+        sizes = np.concatenate([np.diff(ends, prepend=0), [len(e.ids) for e in encoded[1:]]]).astype(np.int64)
+        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
+        self.sizes = np.concatenate([self.sizes, sizes])
+        self.ids = np.concatenate([self.ids, ids.astype(self.dtype), *[np.array(e.ids, self.dtype) for e in encoded[1:]]])
+        self.known.update(zip([words[i] for i in joined + single], range(len(self.known), len(self.known) + len(words))))
 
 
 def _open(folder: str) -> tuple[pafs.FileSystem, str]:
-    return pafs.FileSystem.from_uri(re.sub("^file:/+", "file:///", folder) if ":" in folder else os.path.abspath(folder))
+    uri = re.sub("^s3[an]:", "s3:", re.sub("^file:/+", "file:///", folder))  # Spark's names for S3
+    return pafs.FileSystem.from_uri(uri if ":" in uri else os.path.abspath(uri))
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, length: int = 2048, end_id: int = 0,
@@ -83,8 +121,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, length:
     ``n_documents``; ``folder`` must be one that all executors share.
     """
     spark = docs.sparkSession
-    vocabulary = spark.sparkContext.broadcast(tokenizer_json)
     dtype = id_type(tokenizer_json)
+    encoder = spark.sparkContext.broadcast(Encoder(tokenizer_json, dtype))
     ordered = (docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
                .orderBy(F.col("key").asc_nulls_first(), F.xxhash64("text")))
     key_type = pa.string() if dict(docs.dtypes)[key] == "string" else pa.int64()
@@ -93,7 +131,6 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, length:
         task = TaskContext.get()
         part, attempt = task.partitionId(), task.taskAttemptId()
         files, root = _open(folder)
-        encoder, end = Encoder(vocabulary.value, dtype), np.array([end_id], dtype).tobytes()
         sequence = pa.list_(pa.from_numpy_dtype(np.dtype(dtype)), length)
         schema = pa.schema({"ids": sequence, "mask": pa.list_(pa.bool_(), length)})
         doc_schema = pa.schema({"key": key_type, "start": pa.int64(), "n_tokens": pa.int64()})
@@ -111,14 +148,14 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, length:
         files.create_dir(root, recursive=True)
         with (files.open_output_stream(drafts[0]) as a, pa.ipc.new_file(a, schema) as tokens,
               files.open_output_stream(drafts[1]) as b, pa.ipc.new_file(b, doc_schema) as documents):
-            for batch in slices(batches, "text", ENCODED_BYTES):
-                encoded = [ids + end for ids in encoder.encode(batch.column("text").to_pylist())]
-                counts = np.array([len(ids) for ids in encoded], np.int64) // np.dtype(dtype).itemsize
+            for batch in slices(batches, "text"):
+                ids, counts = encoder.value.encode(utf8_bytes(batch.column("text")))
+                ids, counts = np.insert(ids, np.cumsum(counts), end_id), counts + 1
                 starts = start + np.cumsum(counts) - counts
                 documents.write_batch(pa.RecordBatch.from_arrays(
                     [batch.column("key").cast(key_type), pa.array(starts), pa.array(counts)], schema=doc_schema))
-                start, n_docs = start + int(counts.sum()), n_docs + len(encoded)
-                held += b"".join(encoded)
+                start, n_docs = start + int(counts.sum()), n_docs + len(counts)
+                held += ids.tobytes()
                 full = len(held) // (block * BATCH_ROWS) * block * BATCH_ROWS
                 for at in range(0, full, block * BATCH_ROWS):
                     tokens.write_batch(sequences(bytes(held[at:at + block * BATCH_ROWS]), length * BATCH_ROWS))
@@ -128,7 +165,6 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, length:
                 tokens.write_batch(sequences(bytes(held) + bytes(-len(held) % block), n))
         for draft, name in zip(drafts, names):
             files.move(draft, name)
-        encoder.known.clear()
         yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "n_tokens": pa.array([start], pa.int64()),
                                           "n_documents": pa.array([n_docs], pa.int64())})
 
