@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from functools import cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +44,10 @@ my number is [phone 555-010-0177] now
 ruf [phone +49 30 5550101] an
 dial [phone +44 20 7946 0958] from abroad
 tel [phone (212) 555-0123] or come by
+tel [phone 030 5550 1077] bis abends
+ruf an unter [phone 0171 5550 188] bitte
+telefon [phone 089 5550 1999] oder schreib
+phone [phone 020 7946 0123] before nine
 appelez le [phone +33 1 55 50 10 10] demain
 fax [phone 555-010-0111] still works
 at home [phone +1 (555) 010-3471] is best
@@ -65,10 +71,19 @@ meet @ noon near gate 12
 follow @janeroe for news
 room 101 , floor 3 , house 27
 in 1999 and 2004 we won 4 to 1
+[phone 01 55 50 77 31] est mon nouveau numero
+composez le [phone 02 55 50 91 16] avant midi
+mobil [phone 0160 5550 41] geht immer
+call us at [phone 0131 555 0190] today
+kto AT61 1904 3002 3457 3201 is closed
+iban DE12 5001 0517 0000 0001 23 for the rent
+konto DE44 1002 0030 5550 0000 99 bei der bank
+iban FR76 3000 6000 0112 3456 7890 189 pour le loyer
 isbn 978-3-16-148410-0 is out of print
 from 10:30 to 11:45 every day
 """
 
+_BLANKS = " \t\n\v\f\r"
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _MARKED = re.compile(r"[0-9@]")
 _MARKED_WORD = re.compile(r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*")
@@ -90,6 +105,12 @@ def _digits(text: str) -> str:
     return "".join(c for c in text if "0" <= c <= "9")
 
 
+def _small(digits: str) -> bool:
+    """Whether a numeral of any length is at most 255."""
+    digits = digits.lstrip("0")
+    return len(digits) <= 3 and int(digits or 0) <= 255
+
+
 def pattern_spans(text: str) -> list[Span]:
     """Spans of the fixed patterns, leftmost and without overlap within a kind."""
     found: list[Span] = []
@@ -103,7 +124,7 @@ def pattern_spans(text: str) -> list[Span]:
             end = domain.end()
             found.append((start, end, 0))
         at = text.find("@", max(end, at + 1))
-    found += [(m.start(), m.end(), 1) for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+    found += [(m.start(), m.end(), 1) for m in _IP.finditer(text) if all(_small(p) for p in m[0].split("."))]
     found += [(m.start(), m.end(), 2) for m in _CARD.finditer(text) if 12 <= len(d := _digits(m[0])) <= 19 and luhn(d)]
     if "+" in text:
         found += [(m.start(), m.end(), 3) for m in _PHONE.finditer(text) if 9 <= len(_digits(m[0])) <= 15]
@@ -117,7 +138,9 @@ def shape(word: str) -> tuple[str, ...]:
     form = re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]+", lambda m: "d" * min(len(m[0]), 4), core))[:24]
     facts = [f"form {form}", f"digits {min(len(digits), 20) // 3}"]
     if not digits:
-        facts.append("no digit")
+        facts += ["no digit", f"word {core.lower()}"]
+    if digits and core[0].isalpha():
+        facts.append("letter first")
     if "@" in core[1:-1]:
         facts.append("inner at")
     if re.fullmatch(r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}", core):
@@ -161,6 +184,22 @@ def trained(lines: str = TRAINING_LINES) -> tuple[dict[str, int], crf.Field]:
     return number, crf.train(features, labels, np.array([len(w) for w, _ in rows]), len(KINDS) + 1)
 
 
+def _words_before(text: str, low: int, end: int) -> list[re.Match]:
+    """The last two words between two places, however long they are."""
+    found: list[re.Match] = []
+    while len(found) < 2:
+        while end > low and text[end - 1] in _BLANKS:
+            end -= 1
+        start = end
+        while start > low and text[start - 1] not in _BLANKS:
+            start -= 1
+        if start == end:
+            break
+        found.insert(0, _WORD.match(text, start, end))
+        end = start
+    return found
+
+
 def _windows(text: str) -> Iterator[list[re.Match]]:
     """Words with a digit or an at sign, each with two words on either side; overlapping windows are one.
 
@@ -171,7 +210,7 @@ def _windows(text: str) -> Iterator[list[re.Match]]:
         start = marked.start()
         held = window[-1].end() if window else 0
         if start >= held:
-            before = [m for m in _WORD.finditer(text, max(held, start - 80), start)][-2:]
+            before = _words_before(text, held, start)
             if window and _WORD.search(text, held, before[0].start() if before else start):
                 yield window
                 window = []
@@ -226,11 +265,18 @@ def _trimmed(text: str, span: Span) -> Span | None:
     return (start, end, kind) if fits else None
 
 
+def _apart(spans: list[Span], others: list[Span]) -> list[Span]:
+    """Those of ``spans`` that touch none of ``others``; both ascend by their start."""
+    reach = [0, *accumulate((end for _, end, _ in others), max)]  # how far the first few of the others extend
+    starts = [start for start, _, _ in others]
+    return [s for s in spans if reach[bisect_left(starts, s[1])] <= s[0]]
+
+
 def find_spans(texts: list[str], model: tuple[dict[str, int], crf.Field]) -> Iterator[tuple[list[Span], list[Span]]]:
     """For each text the patterns' spans, and these with the field's spans that touch none of them."""
     for text, more in zip(texts, shape_spans(texts, model)):
         base = pattern_spans(text) if _MARKED.search(text) else []
-        free = [s for s in more if all(s[1] <= b[0] or s[0] >= b[1] for b in base)]
+        free = _apart(more, base)
         yield base, sorted(base + free, key=lambda s: (s[0], s[2]))
 
 

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -256,6 +257,34 @@ def test_personal_data():
     texts = ["01 55 50 10 10", "In 2019 call (555) 010-0188", "In 2019 call (555) 010-0188 in room 4 or 5"]
     found = [personal_data.as_text(every) for _, every in personal_data.find_spans(texts, personal_data.trained())]
     assert found == ["phone:0:14", "phone:13:27", "phone:13:27"]
+    texts = ["ask tel 030 5550 1234 now", "iban DE61 2004 0060 0555 0077 12 for us", "w" * 200 + " " * 99 + "(555) 010-0188",
+             "0" * 5000 + "1.2.3.4"]
+    found = [personal_data.as_text(every) for _, every in personal_data.find_spans(texts, personal_data.trained())]
+    assert found == ["phone:8:21", "", "phone:299:313", "ip:0:5007"]
+
+
+def test_personal_data_of_odd_rows_and_long_texts(docs, empty, rows):
+    assert personal_data.find_personal_data(docs).count() == len(rows) and personal_data.find_personal_data(empty).count() == 0
+    took = []
+    for n in (4000, 16_000):
+        start = time.process_time()
+        (base, every), = personal_data.find_spans(["a@b.example +49 30 5550101 x " * n], personal_data.trained())
+        took.append(time.process_time() - start)
+        assert len(base) == len(every) == 2 * n
+    assert took[1] < 8 * took[0]
+
+
+def test_field_on_lines_it_was_not_trained_on():
+    """Numbers and addresses are made up."""
+    lines = [("my phone is {} these days", "(303) 555-0145"), ("ring {} at home", "555-010-0166"), ("tel {} ab acht", "040 5550 2233"),
+             ("telefon {} bitte", "0151 5550 277"), ("fax {} is broken", "(415) 555-0102"), ("appelez {} ce soir", "01 55 50 20 30")]
+    clean = ["order 4222222222223 was lost", "in 1987 and 2011 they lost 3 to 2", "iban DE02 1203 0000 0055 5020 51 for us",
+             "page 12 of 340 in part 7", "version 3.12.1 of the tool", "it was 12.50 on day 14", "from 09:15 to 17:45 in room 210"]
+    texts = [line.format(number) for line, number in lines] + clean
+    found = [every for _, every in personal_data.find_spans(texts, personal_data.trained())]
+    hits = sum(any(text[a:b] == number.strip("(") or text[a:b] == number for a, b, _ in spans)
+               for text, (_, number), spans in zip(texts, lines, found))
+    assert hits >= 5 and sum(map(len, found[len(lines):])) <= 1
 
 
 def test_line_quality_on_held_out_documents(spark, docs, rows):
