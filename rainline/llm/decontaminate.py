@@ -12,12 +12,14 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rainline.llm.batches import slices, utf8_bytes
 from rainline.llm.shingles import mix, shingle_hashes, word_list
+from rainline.session import checkpoint_root
 
 SHINGLE_WORDS = 5
 #: Minima in a sketch. An item of which a document holds 0.8 is missed by one minimum with a probability of at most
@@ -132,6 +134,19 @@ def _indexes(items: DataFrame, key: str, text: str) -> Iterator[ItemIndex]:
         yield ItemIndex(block)
 
 
+def _passes(items: DataFrame, key: str, text: str) -> Iterator[tuple[Broadcast, bool]]:
+    """The indexes one after the other, sent to all tasks, and whether another follows; each is released for the next."""
+    indexes = _indexes(items, key, text)
+    index = next(indexes, None)
+    while index:
+        following = next(indexes, None)
+        sent = items.sparkSession.sparkContext.broadcast(index)
+        yield sent, following is not None
+        if following:
+            sent.destroy()
+        index = following
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, containment: float = 0.8, key: str = "doc_id", item_key: str = "item_id",
                text: str = "text") -> DataFrame:
     """Every document that holds at least ``containment`` of an item's distinct five-word shingles.
@@ -141,16 +156,16 @@ def find_leaks(docs: DataFrame, items: DataFrame, containment: float = 0.8, key:
     Items of fewer than five words have no shingle and match nothing; neither
     do NULL and empty texts. Repeated documents are reported as often as they
     occur. Documents are read once for every ``ITEMS_PER_PASS`` items or
-    ``ITEM_BYTES_PER_PASS`` bytes of them, without a shuffle.
+    ``ITEM_BYTES_PER_PASS`` bytes of them, without a shuffle; between passes what
+    was found is written to ``spark.checkpoint.dir``. No rows give no rows.
     """
     spark = docs.sparkSession
+    checkpoint_root(spark)
     schema = (StructType([docs.schema[key], items.schema[item_key]])
               .add("n_shingles", "long").add("n_shared", "long"))
     source = docs.select(F.col(key), F.col(text).cast("binary").alias("text"))
     result = None
-    for index in _indexes(items, item_key, text):
-        sent = spark.sparkContext.broadcast(index)
-
+    for sent, more in _passes(items, item_key, text):
         def run(batches: Iterable[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
             known = sent.value
             for batch in slices(batches, "text"):
@@ -163,20 +178,21 @@ def find_leaks(docs: DataFrame, items: DataFrame, containment: float = 0.8, key:
                          pa.array([n for _, _, n in found], pa.int64())], names=schema.names)
 
         leaks = source.mapInArrow(run, schema)
+        leaks = leaks.checkpoint() if more else leaks
         result = leaks if result is None else result.unionByName(leaks)
     return spark.createDataFrame([], schema) if result is None else result
 
 
 def drop_leaking(docs: DataFrame, items: DataFrame, containment: float = 0.8, item_key: str = "item_id",
                  text: str = "text") -> DataFrame:
-    """The documents, all columns, in which :func:`find_leaks` finds no item."""
-    for index in _indexes(items, item_key, text):
-        sent = docs.sparkSession.sparkContext.broadcast(index)
-
+    """The documents, all columns, in which :func:`find_leaks` finds no item; written between passes."""
+    checkpoint_root(docs.sparkSession)
+    for sent, more in _passes(items, item_key, text):
         def run(batches: Iterable[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches, text):
                 leaking = {t for t, _, _ in leaks_in(sent.value, batch.column(text), containment)}
                 yield batch.filter(pa.array([i not in leaking for i in range(batch.num_rows)], pa.bool_()))
 
         docs = docs.mapInArrow(run, docs.schema)
+        docs = docs.checkpoint() if more else docs
     return docs
