@@ -20,7 +20,8 @@ from rainline.sources.tables import read_table
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail a rule of the current policy."""
-    return quality_rules.rule_ledger(docs).where(quality_rules.passes()).select(*docs.columns)
+    ledger = quality_rules.rule_ledger(docs.select(F.struct("*").alias("document"), "text"))
+    return ledger.where(quality_rules.passes()).select("document.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,7 +36,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or thin out documents until every source has its share of words."""
-    return mixing.repeat_rows(mixing.mix_sources(docs, word_count(F.col("text")), SOURCE_WEIGHTS), docs.columns)
+    packed = docs.select(F.struct("*").alias("document"), "doc_id", "text", "source")
+    return mixing.repeat_rows(mixing.mix_sources(packed, word_count(F.col("text")), SOURCE_WEIGHTS), ["document.*"])
 
 
 def cut_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
