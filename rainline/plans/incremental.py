@@ -1,11 +1,10 @@
 """Tables kept current as files arrive: the one-row-per-minute rain table and
 the enriched trip table.
 
-Both are Parquet tables partitioned by date and updated with dynamic partition
-overwrite: a merge reads the partitions it touches, combines them with the new
-rows, checkpoints the result (cutting lineage to the table being rewritten)
-and overwrites just those partitions, one after another. Repeating a merge
-gives the same table, and completes one that was stopped.
+Both are partitioned by date. A merge reads the dates it touches, combines them
+with the new rows and writes them as a new version, which then counts for all
+these dates at once (see :mod:`rainline.plans.stored`). A stopped merge changes
+nothing; repeating a merge gives the same table.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from rainline.operators import enrich
 from rainline.operators.joins import checked_broadcast
 from rainline.operators.keyed import dedupe_positions, last_per_key
-from rainline.plans.ingest import path_exists, read_stored, replace_by_key
+from rainline.plans.stored import read_stored, replace_by_key, replace_partitions
 from rainline.session import checkpoint_root, configure, scratch_dir
 from rainline.sources.lines import load_lines
 from rainline.sources.tables import read_table, table_path
@@ -34,13 +33,6 @@ ENRICHED_SCHEMA = (", ".join(f"{name} {kind}" for name, kind in TRIP_FIELDS)
                    + ", source_file string, line_no bigint, rain double, matched boolean, pickup_date date")
 
 
-def overwrite_partitions(spark: SparkSession, rows: DataFrame, table: str, partition_col: str) -> None:
-    checkpoint_root(spark)
-    rows = rows.checkpoint(eager=True)
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(table))
-
-
 def merge_weather_minutes(spark: SparkSession, weather_lines: DataFrame, table: str,
                           rejects: str | None = None) -> None:
     """Merge observation lines into the stored minute table: new minutes are
@@ -48,16 +40,15 @@ def merge_weather_minutes(spark: SparkSession, weather_lines: DataFrame, table:
     later by input position. Merging the same lines again changes nothing."""
     configure(spark)
     if rejects:
-        (weather_rejects(weather_lines).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("source_file").parquet(rejects))
-    new = enrich.minute_table(read_weather(weather_lines)).select(*MINUTE_COLUMNS)
-    if path_exists(spark, table):
-        existing = read_stored(spark, table, new.withColumn("obs_date", F.to_date("minute")).schema)
-        touched = new.select(F.to_date("minute").alias("obs_date")).distinct()
-        old = existing.join(touched, "obs_date", "left_semi").select(*MINUTE_COLUMNS)
-        new = last_per_key(old.unionByName(new), ["minute"], ["source_file", "line_no"],
-                           ["precip", "source_file", "line_no"])
-    overwrite_partitions(spark, new.withColumn("obs_date", F.to_date("minute")), table, "obs_date")
+        replace_partitions(spark, rejects, weather_rejects(weather_lines).select("line_no", "raw", "reason", "source_file"),
+                           weather_lines.select("source_file"), "source_file")
+    checkpoint_root(spark)
+    new = (enrich.minute_table(read_weather(weather_lines)).select(*MINUTE_COLUMNS)
+           .withColumn("obs_date", F.to_date("minute")).checkpoint())
+    touched = new.select("obs_date").distinct()
+    old = read_stored(spark, table, MINUTE_SCHEMA).join(touched, "obs_date", "left_semi").select(*new.columns)
+    merged = last_per_key(old.unionByName(new), ["minute", "obs_date"], ["source_file", "line_no"], ["precip", "source_file", "line_no"])
+    replace_partitions(spark, table, merged, touched, "obs_date")
 
 
 def weather_files(weather_lines: DataFrame) -> list[str]:
@@ -78,10 +69,7 @@ def upsert_weather_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def enrich_rows(spark: SparkSession, trips: DataFrame, minutes_table: str) -> DataFrame:
-    if path_exists(spark, minutes_table):
-        minutes, _ = checked_broadcast(read_stored(spark, minutes_table, MINUTE_SCHEMA).select("minute", "precip"))
-    else:
-        minutes = spark.createDataFrame([], "minute timestamp, precip double")
+    minutes, _ = checked_broadcast(read_stored(spark, minutes_table, MINUTE_SCHEMA).select("minute", "precip"))
     return enrich.enrich_by_minute(trips.select(*TRIP_TABLE_COLUMNS), minutes)
 
 
@@ -102,8 +90,6 @@ def merge_weather_correction(spark: SparkSession, weather_lines: DataFrame, work
     """
     minutes_table, enriched_table = f"{work}/minutes", f"{work}/enriched"
     merge_weather_minutes(spark, weather_lines, minutes_table)
-    if not path_exists(spark, enriched_table):
-        return
     dates = read_weather(weather_lines).select(F.to_date("observed_at").alias("pickup_date")).distinct()
     stored = read_stored(spark, enriched_table, ENRICHED_SCHEMA).join(dates, "pickup_date", "left_semi")
     current = enrich_rows(spark, stored, minutes_table).select(*ENRICHED_COLUMNS)
@@ -111,7 +97,7 @@ def merge_weather_correction(spark: SparkSession, weather_lines: DataFrame, work
     stale = (current.select(*place).join(stored.select(*place), place, "left_anti")
              .select(F.to_date("pickup_datetime").alias("pickup_date")).distinct())
     rows = current.withColumn("pickup_date", F.to_date("pickup_datetime")).join(stale, "pickup_date", "left_semi")
-    overwrite_partitions(spark, rows, enriched_table, "pickup_date")
+    replace_partitions(spark, enriched_table, rows, stale, "pickup_date")
 
 
 def arrival_batches(names: list[str], batches: int) -> list[list[str]]:

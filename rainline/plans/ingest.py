@@ -1,11 +1,10 @@
 """Loading trip files into a typed table partitioned by pickup date.
 
-A load names the files it carries. Their old rows, on whatever dates, are
-replaced by the new ones: every date partition touched by the files (before or
-now) is rebuilt from the rows of other files plus the new rows and rewritten
-with dynamic partition overwrite, so other dates are not rewritten. Rows are
-first checkpointed, which cuts the lineage to the table being overwritten, and
-dates are replaced one after another. Running a stopped load again completes it.
+A load names the files it carries. Their old rows, on whatever dates, and their
+old rejects are replaced by the new ones: every date that the files touched,
+before or now, is written anew with the rows of other files. The new dates count
+all at once (see :mod:`rainline.plans.stored`), so a stopped load changes nothing
+and can be run again.
 """
 
 from __future__ import annotations
@@ -14,53 +13,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from rainline.operators.keyed import dedupe_positions
+from rainline.plans.stored import read_stored, replace_by_key, replace_partitions
 from rainline.session import checkpoint_root, configure, scratch_dir
 from rainline.sources.lines import load_lines
 from rainline.sources.tables import table_path
-from rainline.sources.trips import TRIP_TABLE_COLUMNS, parse_trip_lines
-
-TABLE_COLUMNS = TRIP_TABLE_COLUMNS + ["raw", "pickup_date"]
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
-def read_stored(spark: SparkSession, table: str, schema: StructType | str) -> DataFrame:
-    """The rows of a stored table, also of one that holds no file yet, without the marks of emptied dates."""
-    return spark.read.schema(schema).parquet(table).filter(F.col("source_file").isNotNull())
-
-
-def replace_by_key(spark: SparkSession, table: str, new_rows: DataFrame, keys: DataFrame, partition_col: str) -> None:
-    """Replace every row of ``table`` whose key occurs in ``keys`` (one column) by ``new_rows``.
-
-    Only partitions holding a replaced or a new row are rewritten. Spark leaves
-    partitions alone for which nothing is written, so one that loses all of its
-    rows gets a row without ``source_file``, which :func:`read_stored` skips.
-    """
-    checkpoint_root(spark)
-    if not path_exists(spark, table):
-        rows = new_rows.checkpoint(eager=True)
-    else:
-        key, keys = keys.columns[0], keys.distinct()
-        existing = read_stored(spark, table, new_rows.schema)
-        touched_old = existing.join(keys, key, "left_semi").select(partition_col)
-        touched = (touched_old.unionByName(new_rows.select(partition_col)).distinct()
-                   .select(F.col(partition_col).alias("_touched"))).checkpoint(eager=True)
-        # Null-safe: rows without a date share the NULL partition.
-        in_touched = existing[partition_col].eqNullSafe(touched["_touched"])
-        kept = existing.join(touched, in_touched, "left_semi").join(keys, key, "left_anti")
-        rows = kept.select(*new_rows.columns).unionByName(new_rows).checkpoint(eager=True)
-        emptied = touched.join(rows, touched["_touched"].eqNullSafe(rows[partition_col]), "left_anti")
-        rows = rows.unionByName(emptied.select(F.col("_touched").alias(partition_col)), allowMissingColumns=True)
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(table))
+from rainline.sources.trips import TRIP_FIELDS, TRIP_TABLE_COLUMNS, parse_trip_lines
 
 
 def dated_trips(parsed: DataFrame) -> DataFrame:
@@ -68,17 +27,23 @@ def dated_trips(parsed: DataFrame) -> DataFrame:
             .withColumn("pickup_date", F.to_date("pickup_datetime")))
 
 
+def trip_table(spark: SparkSession, table: str) -> DataFrame:
+    """The loaded trips."""
+    fields = ", ".join(f"{name} {kind}" for name, kind in TRIP_FIELDS)
+    return read_stored(spark, table, f"{fields}, source_file string, line_no bigint, raw string, pickup_date date")
+
+
 def load_trip_files(spark: SparkSession, lines: DataFrame, table: str, rejects: str) -> None:
     """Load one batch of trip lines (``source_file, line_no, raw``)."""
     configure(spark)
+    checkpoint_root(spark)
     parsed = parse_trip_lines(lines)
     trips = dedupe_positions(dated_trips(parsed))
     bad = dedupe_positions(parsed.filter(F.col("reject_reason").isNotNull())
                            .select("source_file", "line_no", "raw", F.col("reject_reason").alias("reason")))
     # A file is replaced even if none of its lines is accepted now.
     replace_by_key(spark, table, trips, lines.select("source_file"), "pickup_date")
-    (bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("source_file").parquet(rejects))
+    replace_partitions(spark, rejects, bad.select("line_no", "raw", "reason", "source_file"), lines.select("source_file"), "source_file")
 
 
 def ingest_trip_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,4 +57,4 @@ def ingest_trip_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = sorted(r[0] for r in lines.select("source_file").distinct().collect())
     again = files[: max(1, len(files) // 2)]
     load_trip_files(spark, lines.filter(F.col("source_file").isin(again)), table, rejects)
-    return read_stored(spark, table, dated_trips(parse_trip_lines(lines)).schema).select(*TABLE_COLUMNS)
+    return trip_table(spark, table)

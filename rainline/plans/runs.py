@@ -19,7 +19,7 @@ from rainline.operators import enrich
 from rainline.operators.joins import checked_broadcast
 from rainline.operators.normalize import split_rejects
 from rainline.operators.ordering import minute_order, number_rows
-from rainline.plans.ingest import path_exists
+from rainline.plans.stored import path_exists
 from rainline.session import configure, scratch_dir
 from rainline.sources.lines import load_lines
 from rainline.sources.tables import table_path

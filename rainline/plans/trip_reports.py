@@ -117,10 +117,8 @@ def enrich_one_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def enrich_asof_observation(spark: SparkSession, tables_dir: str,
                             lookback: dt.timedelta = dt.timedelta(minutes=60)) -> DataFrame:
-    from rainline.operators.joins import checked_broadcast
-    minutes = enrich.minute_table(inputs.observations(spark, tables_dir))
-    side, fits = checked_broadcast(enrich.asof_minute_table(minutes, lookback))
-    side.unpersist()
+    minutes = inputs.written(enrich.minute_table(inputs.observations(spark, tables_dir)))
+    _, fits = checked_broadcast(enrich.asof_minute_table(minutes, lookback))
     return enrich.enrich_asof_observation(inputs.taxi_trips(spark, tables_dir), minutes, lookback,
                                           broadcast=fits)
 
@@ -188,7 +186,8 @@ def weather_rain_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def enrich_by_place(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every trip with the rain at the station nearest to its pickup."""
-    stations = places.station_minutes(inputs.observations(spark, tables_dir), read_table(spark, tables_dir, "weather_feeds"))
+    stations = inputs.written(places.station_minutes(inputs.observations(spark, tables_dir),
+                                                     read_table(spark, tables_dir, "weather_feeds")))
     _, fits = checked_broadcast(stations)
     return places.enrich_by_place(inputs.taxi_trips(spark, tables_dir), stations, fits)
 

@@ -33,7 +33,8 @@ def scan_lines(spark: SparkSession, path: str, line_sep: str = "\n",
     partition_cols = [c for c in text.columns if c != "value"]
     scanned = text.select(
         F.col("value").alias("raw"), *partition_cols,
-        F.col("_metadata.file_path").alias("_file"),
+        # The path comes encoded as in a URL, where a plus sign would stand for a blank.
+        F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_seq"))
     blocks = (scanned.groupBy("_file", "_block")

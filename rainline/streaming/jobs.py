@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from rainline.operators import enrich, history
 from rainline.operators.joins import checked_broadcast
-from rainline.plans.incremental import MINUTE_COLUMNS, merge_weather_minutes
+from rainline.plans.incremental import MINUTE_COLUMNS, MINUTE_SCHEMA, merge_weather_minutes
+from rainline.plans.inputs import written
+from rainline.plans.stored import read_stored
 from rainline.session import configure, scratch_dir
 from rainline.sources.tables import read_table, table_path
 from rainline.sources.trips import parse_trip_lines
@@ -105,7 +107,7 @@ def stream_weather_minutes(spark: SparkSession, tables_dir: str, work: str | Non
         merge_weather_minutes(batch.sparkSession, batch, table, f"{rejects}/batch_id={batch_id}")
 
     run_until_drained(lines.writeStream.foreachBatch(merge), f"{work}/checkpoint")
-    return spark.read.parquet(table).select(*MINUTE_COLUMNS)
+    return read_stored(spark, table, MINUTE_SCHEMA).select(*MINUTE_COLUMNS)
 
 
 def stream_enrich_trips(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
@@ -114,7 +116,7 @@ def stream_enrich_trips(spark: SparkSession, tables_dir: str, work: str | None =
     configure(spark)
     work = work or scratch_dir(spark, "stream-enrich-trips")
     weather = read_table(spark, tables_dir, "weather_lines").select("source_file", "line_no", F.col("line").alias("raw"))
-    minutes, _ = checked_broadcast(enrich.minute_table(read_weather(weather)))
+    minutes, _ = checked_broadcast(written(enrich.minute_table(read_weather(weather))))
     lines = (stream_table(spark, tables_dir, "trip_lines")
              .select("source_file", "line_no", F.col("line").alias("raw")))
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainline.functions.amounts import scale_with_default
-from rainline.plans.ingest import path_exists
+from rainline.plans.stored import path_exists
 from rainline.session import configure, scratch_dir
 from rainline.sources.trips import parse_trip_lines
 from rainline.sources.weather import parse_weather_lines

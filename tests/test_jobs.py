@@ -52,10 +52,10 @@ def test_ingest_reload_leaves_table_unchanged(spark, sf001, tmp_path):
     lines = runs.load_lines(spark, f"{sf001}/trip_lines.parquet")
     table, rejects = str(tmp_path / "t"), str(tmp_path / "r")
     ingest.load_trip_files(spark, lines, table, rejects)
-    first = spark_rows(spark.read.parquet(table))
+    first = spark_rows(ingest.trip_table(spark, table))
     names = sorted(r[0] for r in lines.select("source_file").distinct().collect())
     ingest.load_trip_files(spark, lines.filter(F.col("source_file").isin(names[::2])), table, rejects)
-    assert spark_rows(spark.read.parquet(table)) == first
+    assert spark_rows(ingest.trip_table(spark, table)) == first
     expected = trip_reports.read_trips(spark, sf001).dropDuplicates(["source_file", "line_no"]).count()
     assert sum(first.values()) == expected
 
