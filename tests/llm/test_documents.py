@@ -63,6 +63,12 @@ def test_shards_are_contiguous_and_even(docs, empty, rows):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     ids = [-1 if r["doc_id"] is None else r["doc_id"] for r in sorted(found, key=lambda r: (r["shard"], r["slot"]))]
     assert ids == sorted(ids)
+    held = Counter()
+    for r in found:
+        held[r["shard"]] += r["size"]
+    assert all(abs(held[k] - sum(held.values()) / 4) <= max(r["size"] for r in found) for k in range(4))
+    alike = Counter(r["shard"] for r in shards.shard_by_bytes(docs, 4, F.lit(8)).collect())
+    assert set(alike) == set(range(4)) and max(alike.values()) - min(alike.values()) <= 1
     assert shards.shard_by_bytes(empty, 4, F.lit(8)).count() == 0
 
 
