@@ -65,9 +65,15 @@ def double_text(c: str | Column) -> Column:
 
     Spark's cast produces exactly this for magnitudes between 1e-3 and 1e7. Its
     scientific form (``-1.25E-5``) has one digit before the point; its digits are
-    moved by the exponent, so any finite value comes out whole.
+    moved by the exponent, so any finite value comes out whole. Java before 19
+    writes some of these with digits too many (2e23 as ``1.9999999999999998E23``),
+    so they are rounded where that is shorter and reads back as the same value.
     """
     s = col(c).cast("string")
+    for places in (15, 14):
+        rounded = F.regexp_replace(F.format_string(f"%.{places}e", col(c)), "0*e[+]?", "E")
+        shorter = s.contains("E") & (F.length(rounded) < F.length(s)) & (rounded.try_cast("double") == col(c))
+        s = F.when(shorter, rounded).otherwise(s)
     digits = F.regexp_replace(F.regexp_replace(s, "E.*|[-.]", ""), "(?<=.)0+$", "")
     exponent = F.regexp_extract(s, "E(-?[0-9]+)$", 1).try_cast("int")
     rest = F.substring(digits, exponent + 2, F.length(digits))

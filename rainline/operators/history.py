@@ -71,35 +71,44 @@ def history_events(lines: DataFrame) -> DataFrame:
             .select("job_id", "line_no", F.get(parts, 0).alias("event"), "attrs"))
 
 
-def task_times(events: DataFrame) -> DataFrame:
+def task_times(events: DataFrame, output: bool = False) -> DataFrame:
     """Per job, task and kind: start, shuffle, sort and finish seconds.
 
     A line with ``START_TIME`` is a start line (even with ``FINISH_TIME``); a
     line with only ``FINISH_TIME`` is a finish line. The start comes from the
     last start line and the other times from the last finish line; missing or
     non-numeric values are NULL. One aggregation, combined map-side.
+
+    With ``output`` the same pass adds the ``output_bytes`` of
+    :func:`reduce_output_bytes`. Reduces that only a ``Task`` line tells of are
+    then listed too, without times.
     """
+    attempt = F.col("event").isin(*ATTEMPT_KINDS)
     kind = F.when(F.col("event") == "MapAttempt", F.lit("map")).otherwise(F.lit("reduce"))
-    attempts = (events.filter(F.col("event").isin(*ATTEMPT_KINDS))
-                .select("job_id", "line_no", attr("TASKID").alias("task_id"), kind.alias("kind"),
-                        has("START_TIME").alias("_is_start"), has("FINISH_TIME").alias("_has_finish"),
-                        attr("START_TIME").alias("_start"),
-                        F.struct(attr("FINISH_TIME").alias("f"), attr("SHUFFLE_FINISHED").alias("sh"),
-                                 attr("SORT_FINISHED").alias("so")).alias("_end")))
-    is_finish = ~F.col("_is_start") & F.col("_has_finish")
+    lines = events.filter(attempt | _tells_output() if output else attempt)
+    attempts = lines.select("job_id", "line_no", attr("TASKID").alias("task_id"), kind.alias("kind"),
+                            (attempt & has("START_TIME")).alias("_is_start"),
+                            (attempt & ~has("START_TIME") & has("FINISH_TIME")).alias("_is_finish"),
+                            attr("START_TIME").alias("_start"),
+                            F.struct(attr("FINISH_TIME").alias("f"), attr("SHUFFLE_FINISHED").alias("sh"),
+                                     attr("SORT_FINISHED").alias("so")).alias("_end"),
+                            *([F.when(~attempt, attr("COUNTERS")).alias("_counters")] if output else []))
     # Lines without TASKID form the NULL task group, dropped after the
     # aggregation by a count rather than a key predicate, so the filter is not
     # pushed below the attribute parsing and evaluated twice.
+    last_counters = F.max_by("_counters", F.when(F.col("_counters").isNotNull(), F.col("line_no")))
     grouped = attempts.groupBy("job_id", "task_id", "kind").agg(
         F.count("task_id").alias("_lines"),
         F.max_by("_start", F.when(F.col("_is_start"), F.col("line_no"))).alias("_start"),
-        F.max_by("_end", F.when(is_finish, F.col("line_no"))).alias("_end"))
+        F.max_by("_end", F.when(F.col("_is_finish"), F.col("line_no"))).alias("_end"),
+        *([last_counters.alias("_counters")] if output else []))
     reduce_only = F.col("kind") == "reduce"
     return grouped.filter(F.col("_lines") > 0).select(
         "job_id", "task_id", "kind", ms_to_s("_start").alias("start_s"),
         F.when(reduce_only, ms_to_s("_end.sh")).alias("shuffle_s"),
         F.when(reduce_only, ms_to_s("_end.so")).alias("sort_s"),
-        ms_to_s("_end.f").alias("finish_s"))
+        ms_to_s("_end.f").alias("finish_s"),
+        *([bytes_written("_counters").alias("output_bytes")] if output else []))
 
 
 def counters(text: Column) -> Column:
@@ -120,15 +129,23 @@ def last_task_lines(events: DataFrame, required: list[str]) -> DataFrame:
     return last
 
 
+def bytes_written(text: str) -> Column:
+    """The last bytes-written counter of a list, NULL if there is none or it is no whole number."""
+    written = F.filter(counters(F.col(text)), lambda c: c["name"] == BYTES_WRITTEN)
+    return whole_number(F.try_element_at(written, F.lit(-1))["value"])
+
+
+def _tells_output() -> Column:
+    """Whether a line has the counters of a reduce."""
+    return (F.col("event") == "Task") & (attr("TASK_TYPE") == "REDUCE") & has("COUNTERS")
+
+
 def reduce_output_bytes(events: DataFrame) -> DataFrame:
     """Bytes each reduce task wrote: from the task's last ``Task`` line with
     ``TASK_TYPE="REDUCE"`` and ``COUNTERS``, the last bytes-written counter."""
-    reduce_events = events.filter(attr("TASK_TYPE") == "REDUCE")
-    last = last_task_lines(reduce_events, ["COUNTERS"])
-    items = last.select("job_id", "task_id", F.posexplode(counters(attr("COUNTERS"))).alias("pos", "c"))
-    written = items.filter(F.col("c.name") == BYTES_WRITTEN)
-    per_task = written.groupBy("job_id", "task_id").agg(F.max_by("c.value", "pos").alias("_v"))
-    return (per_task.select("job_id", "task_id", whole_number("_v").alias("output_bytes"))
+    last = last_task_lines(events.filter(_tells_output()), ["COUNTERS"])
+    return (last.select("job_id", "task_id", attr("COUNTERS").alias("_counters"))
+            .select("job_id", "task_id", bytes_written("_counters").alias("output_bytes"))
             .filter(F.col("output_bytes").isNotNull()))
 
 
@@ -138,12 +155,14 @@ def job_span(tasks: DataFrame) -> DataFrame:
             .filter(F.col("start_s").isNotNull() | F.col("end_s").isNotNull()))
 
 
-def reduce_summary(tasks: DataFrame, output_bytes: DataFrame) -> DataFrame:
+def reduce_summary(tasks: DataFrame) -> DataFrame:
     """Each reduce's output bytes and its shuffle and finish seconds relative to
-    its job's start, in ascending task id order (as text)."""
+    its job's start, in ascending task id order (as text).
+
+    ``tasks`` are :func:`task_times` with ``output``; they are read twice, so
+    callers write them first."""
     span = job_span(tasks).filter(F.col("start_s").isNotNull()).select("job_id", F.col("start_s").alias("_job_start"))
-    reduces = tasks.filter(F.col("kind") == "reduce").select("job_id", "task_id", "shuffle_s", "finish_s")
-    out = (output_bytes.join(span, "job_id").join(reduces, ["job_id", "task_id"], "left")
+    out = (tasks.filter((F.col("kind") == "reduce") & F.col("output_bytes").isNotNull()).join(span, "job_id")
            .select("job_id", "task_id", "output_bytes",
                    (F.col("shuffle_s") - F.col("_job_start")).alias("shuffle_finish"),
                    (F.col("finish_s") - F.col("_job_start")).alias("reduce_finish")))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rainline.operators import history as h
 from rainline.plans.history_reports import lines
+from rainline.plans.inputs import written
 from rainline.session import scratch_dir
 
 
@@ -20,9 +21,8 @@ def history_report(spark: SparkSession, history_lines: DataFrame, out: str) -> D
     """Write ``<out>/reduce_report`` and ``<out>/timeline``; return the timeline.
 
     Lines without a space are skipped and incomplete tasks leave gaps."""
-    events = h.history_events(history_lines)
-    tasks = h.task_times(events)
-    write_per_job(h.reduce_summary(tasks, h.reduce_output_bytes(events)), f"{out}/reduce_report", ["task_id"])
+    tasks = written(h.task_times(h.history_events(history_lines), output=True))
+    write_per_job(h.reduce_summary(tasks), f"{out}/reduce_report", ["task_id"])
     timeline = h.phase_timeline(tasks)
     write_per_job(timeline, f"{out}/timeline", ["time"])
     # The schema is named because a log without tasks leaves no file to learn it from.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rainline.operators import history as h
 from rainline.operators import hosts, lanes
+from rainline.plans.inputs import written
 from rainline.session import configure
 from rainline.sources.tables import read_table
 
@@ -40,20 +41,19 @@ def job_span(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reduce_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ev = events(spark, tables_dir)
-    return h.reduce_summary(h.task_times(ev), h.reduce_output_bytes(ev))
+    return h.reduce_summary(written(h.task_times(events(spark, tables_dir), output=True)))
 
 
 def phase_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return h.phase_timeline(tasks(spark, tables_dir))
+    return h.phase_timeline(written(tasks(spark, tables_dir)))
 
 
 def job_phase_seconds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return h.job_phase_seconds(tasks(spark, tables_dir))
+    return h.job_phase_seconds(written(tasks(spark, tables_dir)))
 
 
 def job_peak_concurrency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return h.job_peak_concurrency(h.phase_timeline(tasks(spark, tables_dir)))
+    return h.job_peak_concurrency(h.phase_timeline(written(tasks(spark, tables_dir))))
 
 
 def host_health(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,7 +63,7 @@ def host_health(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def task_lanes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A lane for every task, to draw each job as a chart of task slots."""
-    return lanes.task_lanes(tasks(spark, tables_dir))
+    return lanes.task_lanes(written(tasks(spark, tables_dir)))
 
 
 def reduce_output_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -181,6 +181,13 @@ SELECT job_id, task_id, CAST(v AS BIGINT) AS output_bytes FROM picked
 WHERE regexp_matches(v, '^[+-]?[0-9]+$') AND TRY_CAST(v AS BIGINT) IS NOT NULL
 """
 
+REDUCE_SUMMARY_SQL = TASK_TIMES_CTE + ",\n" + REDUCE_OUTPUT_BYTES_SQL.removeprefix(HISTORY_EVENTS_CTE).lstrip(",\n").replace(
+    "SELECT job_id, task_id, CAST(v AS BIGINT)", ", ob AS (SELECT job_id, task_id, CAST(v AS BIGINT)") + """)
+SELECT ob.job_id, ob.task_id, output_bytes, shuffle_s - s.lo AS shuffle_finish, finish_s - s.lo AS reduce_finish
+FROM ob JOIN (SELECT job_id, min(start_s) AS lo FROM tt GROUP BY job_id HAVING lo IS NOT NULL) s USING (job_id)
+LEFT JOIN tt ON tt.job_id = ob.job_id AND tt.task_id = ob.task_id AND tt.kind = 'reduce'
+"""
+
 UNFINISHED_TASKS_SQL = TASK_TIMES_CTE + """
 SELECT job_id, task_id, kind, start_s FROM tt WHERE start_s IS NOT NULL AND finish_s IS NULL
 """

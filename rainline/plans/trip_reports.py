@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from rainline.functions.amounts import scale_with_default as scale
 from rainline.functions.time import floor_minute_ntz, instant_to_wall_clock, minute_ms, minute_text
-from rainline.operators import enrich, normalize, places, rainfall, routes, shifts, storms, trip_stats
+from rainline.operators import (enrich, normalize, overlaps, places, rain_effect, rainfall, routes, shifts, storms,
+                                trip_stats)
 from rainline.operators.joins import checked_broadcast
 from rainline.operators.ordering import order_by_minute as number_in_minute_order
 from rainline.plans import inputs
@@ -218,6 +219,16 @@ def driver_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shifts.driver_shifts(inputs.taxi_trips(spark, tables_dir))
 
 
+def cab_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips of a cab that was on another trip at the time: copied meters or wrong clocks."""
+    return overlaps.cab_overlaps(inputs.taxi_trips(spark, tables_dir))
+
+
+def rain_demand_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where in town rain brings more trips, and how many."""
+    return rain_effect.rain_demand_effect(inputs.taxi_trips(spark, tables_dir), inputs.observations(spark, tables_dir))
+
+
 def heaviest_rain(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each station's most rain within any 5, 15 and 60 minutes."""
     return rainfall.heaviest_rain(inputs.observations(spark, tables_dir), read_table(spark, tables_dir, "weather_feeds"))
@@ -574,3 +585,28 @@ sums AS (
   GROUP BY ALL)
 SELECT station, width, max(rain) AS rain, arg_max(minute, (rain, -epoch(minute))) AS start_minute FROM sums GROUP BY ALL
 """
+
+CAB_OVERLAPS_SQL = """
+WITH t AS (
+  SELECT DISTINCT ON (source_file, line_no) source_file, line_no, medallion, pickup_datetime, dropoff_datetime
+  FROM taxi_trips WHERE pickup_datetime < dropoff_datetime)
+SELECT a.*, count(*) AS overlaps
+FROM t a JOIN t b ON a.medallion = b.medallion AND a.pickup_datetime < b.dropoff_datetime
+  AND b.pickup_datetime < a.dropoff_datetime AND (a.source_file, a.line_no) <> (b.source_file, b.line_no)
+GROUP BY ALL
+"""
+
+RAIN_DEMAND_EFFECT_SQL = WEATHER_MINUTES_CTE + """,
+t AS (
+  SELECT DISTINCT ON (source_file, line_no) date_trunc('hour', pickup_datetime) AS hour,
+         floor(pickup_latitude * 100)::BIGINT AS lat_cell, floor(pickup_longitude * 100)::BIGINT AS lon_cell
+  FROM taxi_trips
+  WHERE pickup_datetime IS NOT NULL AND pickup_latitude BETWEEN -90 AND 90 AND pickup_longitude BETWEEN -180 AND 180
+    AND NOT (pickup_latitude = 0 AND pickup_longitude = 0)),
+r AS (
+  SELECT date_trunc('hour', observed_at) AS hour, 10 * avg(precip) AS r FROM obs GROUP BY 1
+  HAVING hour BETWEEN (SELECT min(hour) FROM t) AND (SELECT max(hour) FROM t)),
+x AS (SELECT hour, r - avg(r) OVER (PARTITION BY dayofweek(hour), hour(hour)) AS x FROM r)
+SELECT lat_cell, lon_cell, count(*) AS trips, round(sum(x) / (SELECT sum(x * x) FROM x), 6) AS effect
+FROM t JOIN x USING (hour) GROUP BY ALL
+"""

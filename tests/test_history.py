@@ -63,7 +63,7 @@ def test_hand_written_log(spark, log):
     assert got[("j2", "r_0")] == (9, None, None, 12)
     span = {r.job_id: (r.start_s, r.end_s) for r in h.job_span(tasks).collect()}
     assert span["j1"] == (100, 107)
-    summary = h.reduce_summary(tasks, h.reduce_output_bytes(events)).collect()
+    summary = h.reduce_summary(h.task_times(events, output=True)).collect()
     assert [(r.task_id, r.output_bytes, r.shuffle_finish, r.reduce_finish) for r in summary] == [("r_0", 4096, 4, 7)]
     timeline = [tuple(r) for r in h.phase_timeline(tasks).filter("job_id = 'j1'").orderBy("time").collect()]
     assert [t[1:] for t in timeline] == [
@@ -100,6 +100,7 @@ MORE = [
     (hr.job_phase_seconds, hr.JOB_PHASE_SECONDS_SQL),
     (hr.longest_tasks_top10, hr.LONGEST_TASKS_TOP10_SQL),
     (hr.reduce_output_spread, hr.REDUCE_OUTPUT_SPREAD_SQL),
+    (hr.reduce_summary, hr.REDUCE_SUMMARY_SQL),
 ]
 
 

@@ -27,6 +27,8 @@ CASES = [
     (tr.driver_shifts, tr.DRIVER_SHIFTS_SQL),
     (tr.frequent_routes, tr.FREQUENT_ROUTES_SQL),
     (tr.heaviest_rain, tr.HEAVIEST_RAIN_SQL),
+    (tr.cab_overlaps, tr.CAB_OVERLAPS_SQL),
+    (tr.rain_demand_effect, tr.RAIN_DEMAND_EFFECT_SQL),
     (hr.host_health, hr.HOST_HEALTH_SQL),
 ]
 
