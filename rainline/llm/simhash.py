@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainline.llm.batches import slices, utf8_bytes
-from rainline.llm.components import connected_components
+from rainline.operators.components import connected_groups
 from rainline.session import checkpoint_root, scratch_dir
 
 BITS = 64
@@ -215,7 +215,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     checkpoint_root(docs.sparkSession)
     marked = fingerprints(docs, key, text, shingle_words).checkpoint()
     values = marked.groupBy("fingerprint").agg(F.min(key).alias("first"))
-    roots = connected_components(near_links(values, radius))
+    roots = connected_groups(near_links(values, radius))
     nodes = roots.unionByName(roots.select(F.col("root").alias("node"), "root").distinct())
     grouped = values.join(nodes, F.col("fingerprint") == F.col("node"), "left")
     lowest = grouped.where("root is not null").groupBy("root").agg(F.min("first").alias("lowest"))
