@@ -28,7 +28,7 @@ def cab_overlaps(trips: DataFrame) -> DataFrame:
     checkpoint_root(trips.sparkSession)
     at = lambda c: F.unix_micros(F.col(c).cast("timestamp"))
     ran = (dedupe_positions(trips.where(F.col("medallion").isNotNull() & (F.col("pickup_datetime") < F.col("dropoff_datetime"))))
-           .select("source_file", "line_no", "medallion", "pickup_datetime", "dropoff_datetime"))
+           .select("source_file", "line_no", "medallion", "pickup_datetime", "dropoff_datetime").checkpoint())
     event = lambda time, starts: F.struct(at(time).alias("at"), F.lit(starts).alias("starting"), F.lit(1 - starts).alias("ended"))
     events = (ran.select("medallion", F.inline(F.array(event("pickup_datetime", 1), event("dropoff_datetime", 0))))
               .groupBy("medallion", "at").agg(F.sum("starting").alias("starting"), F.sum("ended").alias("ended"))
