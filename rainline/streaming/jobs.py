@@ -23,13 +23,19 @@ from rainline.sources.trips import parse_trip_lines
 from rainline.sources.weather import read_weather
 
 DEFAULT_LATENESS = "31 days"
+#: Batches that the files of a table are dealt over, at most. Every batch opens all of the state
+#: and may emit a changed group anew, so with a file a batch the work would grow with the square of the files.
+MOST_BATCHES = 4
 
 
-def stream_table(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """A named table of ``tables_dir``, one file or a folder of part files, read as a stream of files."""
-    path = table_path(tables_dir, name)
-    stream = (spark.readStream.schema(read_table(spark, tables_dir, name).schema)
-              .option("maxFilesPerTrigger", files_per_batch))
+def stream_table(spark: SparkSession, tables_dir: str, name: str, batches: int = MOST_BATCHES) -> DataFrame:
+    """A named table of ``tables_dir``, one file or a folder of part files, read as a stream of files.
+
+    The files present now are read in ``batches`` batches or fewer, each with as many files.
+    """
+    path, table = table_path(tables_dir, name), read_table(spark, tables_dir, name)
+    stream = (spark.readStream.schema(table.schema)
+              .option("maxFilesPerTrigger", max(1, -(-len(table.inputFiles()) // batches))))
     if is_folder(spark, path):
         return stream.parquet(path)
     return stream.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
