@@ -28,3 +28,14 @@ def test_task_times_take_few_batches(spark):
     found = streams.stream_task_times(spark, folder, f"{folder}/run").collect()
     assert sorted((r.start_s, r.finish_s) for r in found) == [(n, n + 1) for n in range(24)]
     assert batches(spark, f"{folder}/run") <= streams.MOST_BATCHES
+
+
+def test_minute_counts_take_few_batches(spark):
+    stamps = [(f"2013-01-01 10:{n % 6:02d}:30",) for n in range(48)]
+    folder = landed(spark, stamps, "pickup_datetime string", "trips")
+    path = f"{folder}/taxi_trips.parquet"
+    (spark.read.parquet(f"{folder}/trips.parquet").select(F.col("pickup_datetime").cast("timestamp_ntz"))
+     .repartition(FILES).write.parquet(path))
+    found = streams.stream_trips_per_minute(spark, folder, work=f"{folder}/run").collect()
+    assert sorted((r.window_start.minute, r.trips) for r in found) == [(n, 8) for n in range(6)]
+    assert batches(spark, f"{folder}/run") <= streams.MOST_BATCHES
