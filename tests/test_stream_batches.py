@@ -4,8 +4,10 @@ from pyspark.sql import functions as F
 
 from rainline.session import scratch_dir
 from rainline.streaming import jobs as streams
+from rainline.streaming.late_rain import stream_join_trips_weather
 
 FILES = 12
+LINES = "source_file string, line_no bigint, line string"
 
 
 def landed(spark, rows: list[tuple], schema: str, name: str) -> str:
@@ -39,3 +41,14 @@ def test_minute_counts_take_few_batches(spark):
     found = streams.stream_trips_per_minute(spark, folder, work=f"{folder}/run").collect()
     assert sorted((r.window_start.minute, r.trips) for r in found) == [(n, 8) for n in range(6)]
     assert batches(spark, f"{folder}/run") <= streams.MOST_BATCHES
+
+
+def test_joined_streams_take_few_batches(spark):
+    trips = [("t", n, f"M,D,CMT,1,N,2024-11-01 10:{n % 6:02d}:05,,1") for n in range(48)]
+    folder = landed(spark, trips, LINES, "trip_lines")
+    weather = [("w", n, f'11-1-2024 10:{n % 3:02d} GMT,"0,{n % 3 + 1}"') for n in range(48)]
+    spark.createDataFrame(weather, LINES).repartition(FILES).write.parquet(f"{folder}/weather_lines.parquet")
+    found = stream_join_trips_weather(spark, folder, work=f"{folder}/run").collect()
+    assert sorted((r.line_no, r.rain, r.matched) for r in found) == [
+        (n, float(n % 6 + 1) if n % 6 < 3 else 0.0, n % 6 < 3) for n in range(48)]
+    assert batches(spark, f"{folder}/run") <= streams.MOST_BATCHES
