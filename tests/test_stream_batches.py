@@ -52,3 +52,12 @@ def test_joined_streams_take_few_batches(spark):
     assert sorted((r.line_no, r.rain, r.matched) for r in found) == [
         (n, float(n % 6 + 1) if n % 6 < 3 else 0.0, n % 6 < 3) for n in range(48)]
     assert batches(spark, f"{folder}/run") <= streams.MOST_BATCHES
+
+
+def test_the_minute_table_takes_few_merges(spark):
+    weather = [("w", n, f"11-1-2024 10:{n % 6:02d} GMT,{n}") for n in range(48)]
+    folder = landed(spark, weather, LINES, "weather_lines")
+    found = streams.stream_weather_minutes(spark, folder, f"{folder}/run").collect()
+    assert sorted((r.minute.minute, r.precip, r.line_no) for r in found) == [(n, 42.0 + n, 42 + n) for n in range(6)]
+    merges = spark.read.parquet(f"{folder}/run/minutes/rows").agg(F.count_distinct("version")).first()[0]
+    assert merges <= streams.MOST_BATCHES
