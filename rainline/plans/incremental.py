@@ -46,7 +46,7 @@ def merge_weather_minutes(spark: SparkSession, weather_lines: DataFrame, table:
     new = (enrich.minute_table(read_weather(weather_lines)).select(*MINUTE_COLUMNS)
            .withColumn("obs_date", F.to_date("minute")).checkpoint())
     touched = new.select("obs_date").distinct()
-    old = read_stored(spark, table, MINUTE_SCHEMA).join(touched, "obs_date", "left_semi").select(*new.columns)
+    old = read_stored(spark, table, MINUTE_SCHEMA, touched).select(*new.columns)
     merged = last_per_key(old.unionByName(new), ["minute", "obs_date"], ["source_file", "line_no"], ["precip", "source_file", "line_no"])
     replace_partitions(spark, table, merged, touched, "obs_date")
 
@@ -61,7 +61,10 @@ def upsert_weather_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored minute table and return the final table."""
     configure(spark)
     work = scratch_dir(spark, f"weather-minutes-{uuid.uuid4().hex[:8]}")
-    lines = load_lines(spark, table_path(tables_dir, "weather_lines"))
+    # Written in the order of files, so that each merge reads little more than its own file.
+    (load_lines(spark, table_path(tables_dir, "weather_lines")).repartitionByRange("source_file", "line_no")
+     .sortWithinPartitions("source_file", "line_no").write.parquet(f"{work}/lines"))
+    lines = spark.read.parquet(f"{work}/lines")
     for name in weather_files(lines):
         merge_weather_minutes(spark, lines.filter(F.col("source_file") == name), f"{work}/minutes",
                               f"{work}/rejects")

@@ -40,18 +40,24 @@ def _live(spark: SparkSession, table: str) -> DataFrame | None:
     return spark.read.parquet(f"{table}/live/{newest}") if newest else None
 
 
-def read_stored(spark: SparkSession, table: str, schema: StructType | str) -> DataFrame:
-    """The table's rows; none if it was never loaded. ``schema`` ends with the column it is partitioned by."""
+def read_stored(spark: SparkSession, table: str, schema: StructType | str, only: DataFrame | None = None) -> DataFrame:
+    """The table's rows; none if it was never loaded. ``schema`` ends with the column it is partitioned by.
+
+    With ``only`` (one column), just the partitions that it names are read.
+    """
     live = _live(spark, table)
-    if live is None:
+    if live and only:
+        live = live.join(only.toDF("_only"), live[live.columns[0]].eqNullSafe(F.col("_only")), "left_semi")
+    versions = [r[0] for r in live.select("version").distinct().collect()] if live else []
+    if not versions:
         return spark.createDataFrame([], schema)
     by = live.columns[0]
-    versions = [r[0] for r in live.select("version").distinct().collect()]
     columns = spark.createDataFrame([], schema).schema
-    rows = spark.read.schema(StructType([*columns, *spark.createDataFrame([], "version string").schema])).parquet(f"{table}/rows")
+    # Only folders that count are listed: superseded ones add up with every load.
+    rows = (spark.read.schema(StructType([*columns, *spark.createDataFrame([], "version string").schema]))
+            .option("basePath", f"{table}/rows").parquet(*[f"{table}/rows/version={v}" for v in versions]))
     counts = live.select(F.col(by).alias("_part"), F.col("version").alias("_version"))
-    return (rows.where(F.col("version").isin(versions))
-            .join(F.broadcast(counts), (F.col("version") == F.col("_version")) & F.col(by).eqNullSafe(F.col("_part")), "left_semi")
+    return (rows.join(F.broadcast(counts), (F.col("version") == F.col("_version")) & F.col(by).eqNullSafe(F.col("_part")), "left_semi")
             .select(*columns.names))
 
 

@@ -121,3 +121,22 @@ def test_a_stream_without_observations_gives_an_empty_table(spark):
     folder = scratch_dir(spark, "test-bad-weather")
     spark.createDataFrame([("w", 1, "n/a")], "source_file string, line_no bigint, line string").write.parquet(f"{folder}/weather_lines.parquet")
     assert streams.stream_weather_minutes(spark, folder).count() == 0
+
+
+def test_reading_a_stored_table_does_not_grow_with_its_loads(spark):
+    table, status = f"{scratch_dir(spark, 'test-loads')}/days", spark.sparkContext.statusTracker()
+    days = spark.range(40).select("id", F.date_add(F.lit("2024-11-01").cast("date"), F.col("id").cast("int")).alias("day")).coalesce(1)
+
+    def tasks_after_load(n: int) -> int:
+        stored.replace_partitions(spark, table, days, days.select("day"), "day")
+        spark.sparkContext.setJobGroup(f"{table}-{n}", "read a stored table")
+        try:
+            rows = stored.read_stored(spark, table, "id bigint, day date")
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert rows.count() == 40
+        stages = [s for job in status.getJobIdsForGroup(f"{table}-{n}") for s in status.getJobInfo(job).stageIds]
+        return sum(status.getStageInfo(s).numTasks for s in stages)
+
+    counts = [tasks_after_load(n) for n in range(3)]
+    assert counts[0] > 0 and len(set(counts)) == 1
