@@ -29,7 +29,9 @@ def join_streams(trips: DataFrame, observations: DataFrame, lateness: str = DEFA
     """Parsed trips (``pickup_datetime``, ``raw``) and observations joined by minute; every change gives the minute's trips anew.
 
     ``lateness`` is how far a row's time may lie behind the latest time seen in
-    either stream. A minute with very many trips is kept in portions.
+    either stream. Each stream has its own watermark and the lower one counts, so
+    a wrong stamp far ahead in one stream drops no rows. A minute with very many
+    trips is kept in portions.
     """
     of_trip = F.pmod(F.xxhash64("source_file", "line_no"), F.lit(PORTIONS))
     arrived = trips.select(F.date_trunc("minute", F.col("pickup_datetime").cast("timestamp")).alias("minute"),
@@ -37,7 +39,8 @@ def join_streams(trips: DataFrame, observations: DataFrame, lateness: str = DEFA
     every_portion = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(PORTIONS - 1).cast("bigint")))
     rain = observations.select(F.date_trunc("minute", "observed_at").alias("minute"), every_portion.alias("portion"),
                                F.lit(None).alias("trip"), F.struct("source_file", "line_no", "precip").alias("seen"))
-    minutes = (arrived.unionByName(rain).withWatermark("minute", lateness).groupBy("minute", "portion")
+    minutes = (arrived.withWatermark("minute", lateness).unionByName(rain.withWatermark("minute", lateness))
+               .groupBy("minute", "portion")
                .agg(F.collect_set("trip").alias("trips"), F.max("seen").alias("seen")))
     return minutes.select(F.explode("trips").alias("trip"), "seen").select(
         "trip.*", F.coalesce(scale_with_default("seen.precip"), F.lit(0.0)).alias("rain"), F.col("seen").isNotNull().alias("matched"))

@@ -56,3 +56,15 @@ def test_old_state_is_dropped(spark):
     assert stream_join_trips_weather(spark, folder, "1 day", work).where(F.col("matched")).count() == 1
     states = spark.read.format("statestore").load(f"{work}/progress").collect()
     assert {r.key.minute.day for r in states} == {9}
+
+
+def test_a_weather_stamp_far_ahead_loses_no_trips(spark):
+    folder, work = scratch_dir(spark, "test-tables"), scratch_dir(spark, "test-stream")
+    rows = {"trip_lines": [("t", n, f"M,D,CMT,1,N,2024-11-{n:02d} 08:00:00,,1") for n in range(1, 5)],
+            "weather_lines": [("w", 1, "12-31-2024 8:00 GMT,1"), ("w", 2, "11-4-2024 8:00 GMT,2")]}
+    for name, lines in rows.items():
+        for line in lines:
+            spark.createDataFrame([line], LINES).coalesce(1).write.mode("append").parquet(f"{folder}/{name}.parquet")
+    found = stream_join_trips_weather(spark, folder, work=work).collect()
+    assert sorted((r.line_no, r.rain, r.matched) for r in found) == [
+        (1, 0.0, False), (2, 0.0, False), (3, 0.0, False), (4, 20.0, True)]
